@@ -27,17 +27,20 @@ from casetrends.functions.dates import month_start
 FIRST = "_is_first"
 
 
-def with_previous(df: DataFrame, values: Sequence[str], keys: Sequence[str] = (), order: str = "date",
-                  prefix: str = "prev_", bucket: Column | None = None) -> DataFrame:
+def with_previous(df: DataFrame, values: Sequence[str], keys: Sequence[str] = (),
+                  order: str | Sequence[str] = "date", prefix: str = "prev_",
+                  bucket: Column | None = None) -> DataFrame:
     """Add ``<prefix><v>`` (value of the previous row) for each ``v``, and a first-row flag ``_is_first``.
 
-    With ``keys`` the series are the key groups. Without keys the single series
-    is processed in buckets (``bucket``, default the month of ``order``); the
-    order column must then be unique and not NULL.
+    With ``keys`` the series are the key groups, ordered by ``order`` (one or
+    more columns; extra columns settle rows that share a date). Without keys
+    the single series is processed in buckets (``bucket``, default the month of
+    ``order``); the order column must then be a single, unique, non-NULL column.
     """
     values = list(values)
     if keys:
-        w = Window.partitionBy(*keys).orderBy(order)
+        orders = [order] if isinstance(order, str) else list(order)
+        w = Window.partitionBy(*keys).orderBy(*orders)
         return df.select(*df.columns, *[F.lag(v).over(w).alias(prefix + v) for v in values],
                          F.lag(F.lit(1)).over(w).isNull().alias(FIRST))
 
@@ -73,7 +76,7 @@ def ratio_pct(value: str, prev: str) -> Column:
 
 
 def daily_increase(df: DataFrame, keys: Sequence[str] = ("country",), value: str = "confirmed",
-                   order: str = "date", name: str = "daily_increase") -> DataFrame:
+                   order: str | Sequence[str] = "date", name: str = "daily_increase") -> DataFrame:
     """Rows with ``prev_<value>`` and ``name`` = value - previous value (0 when the previous is NULL)."""
     prev = f"prev_{value}"
     out = with_previous(df, [value], keys, order)

@@ -363,3 +363,58 @@ def source_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unmatched_names(*_clean_snapshots(spark, data_dir))
+
+
+# ---------------------------------------------------------------- merged (upserted) tables
+
+def merge_in_load_slices(table, rows: DataFrame, unit: str = "quarter") -> list[int]:
+    """Merge ``rows`` into ``table`` one load-time slice at a time, oldest first.
+
+    Each slice's batch id is its start date as ``yyyymmdd``, so running the
+    same slices again merges nothing new. Returns the batch ids.
+    """
+    from casetrends.functions.dates import utc_date
+
+    slice_col = F.trunc(utc_date("loaded_at"), unit)
+    starts = [r[0] for r in rows.select(slice_col.alias("s")).distinct().orderBy("s").collect()]
+    ids = []
+    for start in starts:
+        batch_id = int(start.strftime("%Y%m%d")) if start is not None else 0
+        table.merge(rows.where(slice_col.eqNullSafe(F.lit(start))), batch_id)
+        table.release(batch_id)
+        ids.append(batch_id)
+    return ids
+
+
+def upsert_country_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the country reports into a persistent table, latest loaded row per cleaned (country, date)."""
+    import uuid
+
+    from casetrends.streaming.jobs import country_table
+
+    table = country_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex))
+    merge_in_load_slices(table, _cat(spark, data_dir).table("country_daily"))
+    return table.read()
+
+
+def upsert_county_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the county reports into a persistent table, latest loaded row per (uid, date)."""
+    import uuid
+
+    from casetrends.streaming.jobs import county_table
+
+    table = county_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex))
+    merge_in_load_slices(table, _cat(spark, data_dir).table("county_daily"))
+    return table.read()
+
+
+def report_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    from casetrends.plans import report
+
+    return report.report_etl(spark, data_dir)
+
+
+def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from casetrends.plans import report
+
+    return report.full_report(spark, data_dir)
