@@ -1,16 +1,16 @@
 """Cleaning transforms: name aliasing and stripping, NULL labels, one row per key.
 
-All are narrow projections except the key reductions, which are a single
-hash-partitioned aggregation with a map-side partial step: copies of a hot key
-collapse before the shuffle, so a key holding a large share of the rows does
-not land whole in one task.
+All are narrow projections except the key reductions, which are one shuffle
+on the key with a per-task group limit before it: copies of a hot key collapse
+before the shuffle, so a key holding a large share of the rows does not land
+whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.functions.names import COUNTRY_ALIASES, alias_names, clean_country, strip_whitespace
@@ -44,17 +44,19 @@ def fill_missing(df: DataFrame, column: str = "province", label: str = "Unknown"
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("loaded_at",)) -> DataFrame:
     """One row per key: the row greatest by ``order``, whole and unchanged.
 
-    The row is picked as the maximum of a struct that leads with ``order`` and
-    carries the other columns, so rows tied on ``order`` are settled by their
-    remaining values. The pick is therefore deterministic: a recomputed task
-    (after an executor loss) picks the same row, and exact copies collapse.
-    With ``order=()`` any whole input row of the key survives, deterministically.
+    Rows tied on ``order`` are settled by their remaining columns (descending,
+    NULL lowest), so the pick is deterministic: a task recomputed after an
+    executor loss picks the same row, and exact copies collapse. With
+    ``order=()`` any whole input row of the key survives, deterministically.
+
+    Spark plans the ``row_number() = 1`` filter as a group limit on both sides
+    of the shuffle: each task first keeps one row per key, so the copies of a
+    key holding a large share of the rows are cut down before they move.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in [*order, *rest]]).alias("_row")
-    out = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
-    return out.select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in [*order, *rest]])
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str] = COUNTRY_DATE) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Global top-k runs as ``TakeOrderedAndProject``: each task keeps its own k best
 rows and only those reach the final merge, so no full sort or shuffle of the
-input happens. Peaks are global or grouped ``max`` aggregates over a struct
-that leads with the metric, which also combine per task before any exchange.
+input happens. Global peaks are ``max`` aggregates over a struct that leads
+with the metric; per-key peaks and latest rows are ``row_number() = 1``
+filters. Both reduce per task before any exchange.
 Ties are broken explicitly, so repeated runs return the same rows.
 """
 
@@ -79,15 +80,19 @@ def peak_rows(df: DataFrame, metrics: Sequence[str] = ("new_cases", "new_deaths"
 
 def peak_per_key(df: DataFrame, key: str = "country", metric: str = "new_cases",
                  date: str = "date") -> DataFrame:
-    """Per key, the date of its largest ``metric`` (earliest on ties) and that value."""
-    best = (df.where(F.col(metric).isNotNull() & F.col(date).isNotNull())
-            .groupBy(key).agg(F.max(_peak_struct(metric, date, [date])).alias("_p")))
-    return best.select(key, F.col(f"_p.{date}").alias(date), F.col("_p._m").alias(metric))
+    """Per key, the date of its largest ``metric`` (earliest on ties) and that value.
+
+    A ``row_number() = 1`` filter that Spark runs as a group limit on both
+    sides of the shuffle, so each task forwards one row per key.
+    """
+    w = Window.partitionBy(key).orderBy(F.desc(metric), F.asc(date))
+    best = df.where(F.col(metric).isNotNull() & F.col(date).isNotNull()).select(key, date, metric)
+    return best.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def latest_per_group(df: DataFrame, key: str = "uid", date: str = "date") -> DataFrame:
-    """Per key, its row with the greatest non-NULL ``date`` (whole row)."""
+    """Per key, its row with the greatest non-NULL ``date`` (whole row; ties settled by the other columns)."""
     rest = [c for c in df.columns if c not in (key, date)]
-    best = (df.where(F.col(date).isNotNull())
-            .groupBy(key).agg(F.max(F.struct(date, *rest)).alias("_r")))
-    return best.select(*[F.col(c) if c == key else F.col(f"_r.{c}") for c in df.columns])
+    w = Window.partitionBy(key).orderBy(F.desc(date), *[F.desc_nulls_last(c) for c in rest])
+    return (df.where(F.col(date).isNotNull()).withColumn("_pick", F.row_number().over(w))
+            .where(F.col("_pick") == 1).drop("_pick"))

@@ -367,20 +367,41 @@ def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merged (upserted) tables
 
-def merge_in_load_slices(table, rows: DataFrame, unit: str = "quarter") -> list[int]:
+def load_slices(rows: DataFrame, months: int = 3) -> list[tuple[int, F.Column]]:
+    """(batch id, filter) per slice of ``months`` calendar months of load time, oldest first.
+
+    The filters are plain ranges on ``loaded_at``, so Parquet scans skip the
+    row groups outside a slice. Only the first and last load times are read to
+    plan the slices. A NULL load time goes with the first slice.
+    """
+    import datetime as dt
+
+    lo, hi = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if lo is None:
+        return [(0, F.col("loaded_at").isNull())]
+    lo, hi = lo.astimezone(dt.timezone.utc), hi.astimezone(dt.timezone.utc)
+    start = dt.datetime(lo.year, lo.month - (lo.month - 1) % months, 1, tzinfo=dt.timezone.utc)
+    out = []
+    while start <= hi:
+        m = start.month - 1 + months
+        end = dt.datetime(start.year + m // 12, m % 12 + 1, 1, tzinfo=dt.timezone.utc)
+        cond = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
+        if not out:
+            cond = cond | F.col("loaded_at").isNull()
+        out.append((int(start.strftime("%Y%m%d")), cond))
+        start = end
+    return out
+
+
+def merge_in_load_slices(table, rows: DataFrame, months: int = 3) -> list[int]:
     """Merge ``rows`` into ``table`` one load-time slice at a time, oldest first.
 
     Each slice's batch id is its start date as ``yyyymmdd``, so running the
     same slices again merges nothing new. Returns the batch ids.
     """
-    from casetrends.functions.dates import utc_date
-
-    slice_col = F.trunc(utc_date("loaded_at"), unit)
-    starts = [r[0] for r in rows.select(slice_col.alias("s")).distinct().orderBy("s").collect()]
     ids = []
-    for start in starts:
-        batch_id = int(start.strftime("%Y%m%d")) if start is not None else 0
-        table.merge(rows.where(slice_col.eqNullSafe(F.lit(start))), batch_id)
+    for batch_id, cond in load_slices(rows, months):
+        table.merge(rows.where(cond), batch_id)
         table.release(batch_id)
         ids.append(batch_id)
     return ids

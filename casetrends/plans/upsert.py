@@ -12,8 +12,8 @@ Layout under the table's folder:
   date). Report loads mostly carry recent days, so a batch rewrites only the
   few months it touches (dynamic partition overwrite); Spark prunes the
   untouched months when it reads the current rows of the touched ones.
-- ``loads/``: one row per merged batch (batch_id, rows, first and last load
-  time), appended when the batch commits.
+- ``loads/<batch_id>/``: one row per merged batch (batch_id, rows, first and
+  last load time), written when the batch commits.
 - ``staging/<batch_id>/``: the batch's merged partitions and its change set,
   written in full before the table is touched. A batch that is retried after a
   failure reuses a complete staging folder instead of recomputing it against a
@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,15 +91,15 @@ class LatestRowTable:
 
     def loads(self) -> DataFrame:
         """One row per committed batch."""
-        if not fs.exists(self.spark, self.loads_path):
+        if not fs.list_names(self.spark, self.loads_path):
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
-        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.loads_path)
+        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{self.loads_path}/*")
 
     def is_merged(self, batch_id: int) -> bool:
-        return self.loads().where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
+        return fs.exists(self.spark, f"{self.loads_path}/{batch_id}/_SUCCESS")
 
     # ------------------------------------------------------------ merging
-    def _row(self, df: DataFrame) -> F.Column:
+    def _row(self) -> F.Column:
         rest = [c for c in self.columns if c not in self.keys and c not in self.order]
         return F.struct(*[F.col(c) for c in [*self.order, *rest]])
 
@@ -108,23 +109,42 @@ class LatestRowTable:
         if self.prepare is not None:
             batch = self.prepare(batch)
         incoming = latest_per_key(batch.select(*self.columns), self.keys, self.order)
-        incoming = incoming.withColumn(PART, month_start(self.date))
+        incoming = incoming.withColumn(PART, month_start(self.date)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._stage_from(incoming, batch_id, stage)
+        finally:
+            incoming.unpersist()
+
+    def _stage_from(self, incoming: DataFrame, batch_id: int, stage: str) -> None:
         months = incoming.select(F.col(PART).alias("_m")).distinct()
         stored = self.stored()
         current = stored.join(months, stored[PART].eqNullSafe(months["_m"]), "left_semi")
 
-        merged = latest_per_key(current.unionByName(incoming), [*self.keys, PART], self.order)
-        merged.write.mode("overwrite").partitionBy(PART).parquet(f"{stage}/state")
-
-        # Keys whose stored row changes: the incoming row beats the stored one.
-        a = incoming.select(*self.keys, self._row(incoming).alias("_new"))
-        b = current.select(*self.keys, self._row(current).alias("_old"))
-        pairs = a.join(b, self.keys, "left").where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-        rest = [c for c in self.columns if c not in self.keys]
-        plus = pairs.select(F.lit(1).alias(SIGN), *self.keys, *[F.col(f"_new.{c}").alias(c) for c in rest])
-        minus = pairs.where(F.col("_old").isNotNull()).select(
-            F.lit(-1).alias(SIGN), *self.keys, *[F.col(f"_old.{c}").alias(c) for c in rest])
-        plus.unionByName(minus).select(SIGN, *self.columns).write.mode("overwrite").parquet(f"{stage}/changes")
+        # One null-safe full join pairs each key's incoming and stored row; the
+        # greater one is kept, and the pairs where the incoming row wins are the
+        # change set. Both outputs are written from the one persisted join.
+        a = incoming.select(*[F.col(k).alias(f"_a_{k}") for k in self.keys], self._row().alias("_new"))
+        b = current.select(*[F.col(k).alias(f"_b_{k}") for k in self.keys], self._row().alias("_old"))
+        on = [F.col(f"_a_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in self.keys]
+        pairs = a.join(b, on, "full").select(
+            *[F.coalesce(F.col(f"_a_{k}"), F.col(f"_b_{k}")).alias(k) for k in self.keys],
+            "_new", "_old").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rest = [c for c in self.columns if c not in self.keys]
+            keep = F.greatest(F.col("_new"), F.col("_old"))
+            state = pairs.select(*self.keys, keep.alias("_k")).select(
+                *[F.col(c) if c in self.keys else F.col(f"_k.{c}") for c in self.columns])
+            state.withColumn(PART, month_start(self.date)).write.mode("overwrite").partitionBy(PART).parquet(
+                f"{stage}/state")
+
+            wins = pairs.where(F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") > F.col("_old"))))
+            plus = wins.select(F.lit(1).alias(SIGN), *self.keys, *[F.col(f"_new.{c}").alias(c) for c in rest])
+            minus = wins.where(F.col("_old").isNotNull()).select(
+                F.lit(-1).alias(SIGN), *self.keys, *[F.col(f"_old.{c}").alias(c) for c in rest])
+            (plus.unionByName(minus).select(SIGN, *self.columns)
+             .write.mode("overwrite").parquet(f"{stage}/changes"))
+        finally:
+            pairs.unpersist()
 
         log = incoming.agg(F.count(F.lit(1)).alias("rows"),
                            F.min(self.order[0]).alias("first_loaded_at"),
@@ -149,8 +169,8 @@ class LatestRowTable:
          .partitionBy(PART).parquet(self.data_path))
         if not fs.exists(self.spark, f"{self.data_path}/_SUCCESS"):
             fs.touch(self.spark, f"{self.data_path}/_SUCCESS")
-        self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{stage}/load").write.mode("append").parquet(
-            self.loads_path)
+        self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{stage}/load").write.mode("overwrite").parquet(
+            f"{self.loads_path}/{batch_id}")
         return self.changes(batch_id)
 
     def changes(self, batch_id: int) -> DataFrame:
