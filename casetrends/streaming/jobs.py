@@ -165,3 +165,69 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+# ------------------------------------------------------------------ report refresh
+
+def country_report_outputs(merged: DataFrame, trend_country: str = "USA") -> dict[str, Callable[[], DataFrame]]:
+    """Report tables derived from the merged country table (one cleaned row per country and date)."""
+    from casetrends.operators import aggregates, charts, quality, ranking
+
+    def increases() -> DataFrame:
+        return timeseries.daily_increase(merged.select("date", "country", "confirmed"), ("country",)).select(
+            "date", "country", "confirmed", "prev_confirmed", "daily_increase")
+
+    return {
+        "daily_increase": increases,
+        "country_trend": lambda: charts.single_series(increases(), trend_country),
+        "region_totals": lambda: aggregates.region_totals(merged),
+        "region_stack": lambda: charts.stacked_bars(aggregates.region_totals(merged)),
+        "monthly_totals": lambda: aggregates.monthly_totals(merged),
+        "monthly_new_cases": lambda: aggregates.monthly_flows(merged),
+        "distinct_countries": lambda: quality.distinct_values(merged, "country"),
+        "peak_days_by_country": lambda: ranking.peak_per_key(merged, "country", "new_cases"),
+    }
+
+
+class ReportRefreshStream:
+    """After each load of country report rows, merge it and rewrite every derived report output.
+
+    Outputs go to ``<root>/outputs/<name>/{csv,parquet}``, replacing the
+    previous refresh. A batch's outputs are rewritten before its staging is
+    released, so a run stopped in between redoes the refresh on restart.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, trend_country: str = "USA"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.table = country_table(spark, self.root)
+        self.out_dir = f"{self.root}/outputs"
+        self.trend_country = trend_country
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        from casetrends.plans.report import write_outputs
+
+        changes = self.table.merge(batch, batch_id)
+        if changes is None:
+            return
+        merged = self.table.read()
+        write_outputs(self.spark, country_report_outputs(merged, self.trend_country), self.out_dir)
+        self.table.release(batch_id)
+
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        return _run(stream, self.process, checkpoint, available_now)
+
+    def summary(self) -> DataFrame:
+        """(output_name, row_count) of the outputs as last refreshed."""
+        parts = []
+        for name in country_report_outputs(self.table.read()):
+            path = f"{self.out_dir}/{name}/parquet"
+            if fs.exists(self.spark, f"{path}/_SUCCESS"):
+                parts.append(self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                             .select(F.lit(name).alias("output_name"), "row_count"))
+        if not parts:
+            return self.spark.createDataFrame([], "output_name string, row_count bigint")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
