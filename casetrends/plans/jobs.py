@@ -367,7 +367,7 @@ def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merged (upserted) tables
 
-def load_slices(rows: DataFrame, months: int = 3) -> list[tuple[int, F.Column]]:
+def load_slices(rows: DataFrame, months: int = 6) -> list[tuple[int, F.Column]]:
     """(batch id, filter) per slice of ``months`` calendar months of load time, oldest first.
 
     The filters are plain ranges on ``loaded_at``, so Parquet scans skip the
@@ -393,7 +393,7 @@ def load_slices(rows: DataFrame, months: int = 3) -> list[tuple[int, F.Column]]:
     return out
 
 
-def merge_in_load_slices(table, rows: DataFrame, months: int = 3) -> list[int]:
+def merge_in_load_slices(table, rows: DataFrame, months: int = 6) -> list[int]:
     """Merge ``rows`` into ``table`` one load-time slice at a time, oldest first.
 
     Each slice's batch id is its start date as ``yyyymmdd``, so running the
