@@ -116,3 +116,19 @@ def flow_mismatch_by_key(increases: DataFrame, key: str = "country", flow: str =
     hit = (~F.col(FIRST)) & F.col(flow).isNotNull() & F.col(derived).isNotNull() & (diff != 0)
     return (increases.where(hit).groupBy(key)
             .agg(F.count(F.lit(1)).alias("mismatched_days"), F.sum(F.abs(diff)).cast("long").alias("abs_gap")))
+
+
+def rolling_mean(df: DataFrame, keys: Sequence[str] = ("country",), value: str = "new_cases",
+                 order: str = "date", days: int = 7, name: str = "rolling_avg") -> DataFrame:
+    """Mean of ``value`` over each row's last ``days`` calendar days (the row's day included).
+
+    The frame is a range over day numbers, so missing days shorten it instead
+    of pulling in older rows; NULL values are left out of the mean, and a frame
+    of only NULLs gives NULL. ``reported_days`` counts the rows in the frame.
+    """
+    from casetrends.functions.dates import day_number
+
+    w = (Window.partitionBy(*keys).orderBy(day_number(order))
+         .rangeBetween(-(days - 1), Window.currentRow))
+    return df.select(*df.columns, F.avg(value).over(w).alias(name),
+                     F.count(F.lit(1)).over(w).alias("reported_days"))

@@ -247,6 +247,13 @@ def death_growth_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         "country", "date", "new_deaths", "prev_deaths", "death_growth_pct")
 
 
+def rolling_new_cases(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per country and date, the mean of the stored new cases over the last ``days`` calendar days."""
+    reduced = _reduced_country_daily(spark, data_dir, "new_cases")
+    return timeseries.rolling_mean(reduced.select("country", "date", "new_cases"), ("country",), "new_cases",
+                                   days=days)
+
+
 def peak_days_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.peak_per_key(_reduced_country_daily(spark, data_dir, "new_cases"), "country", "new_cases")
 

@@ -188,6 +188,14 @@ SELECT g.date, g.confirmed AS global_confirmed, p.countries_confirmed, coalesce(
 FROM global_daily g LEFT JOIN p USING (date)
 """
 
+ROLLING_NEW_CASES = f"""
+SELECT country, date, new_cases,
+       avg(new_cases) OVER w AS rolling_avg, count(*) OVER w AS reported_days
+FROM ({_reduced_country(['new_cases'])})
+WINDOW w AS (PARTITION BY country ORDER BY date_diff('day', DATE '1970-01-01', date)
+             RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
 TOP_CONFIRMED = "SELECT country, confirmed FROM country_latest ORDER BY confirmed DESC NULLS LAST, country LIMIT 10"
 
 TOP_DEATH_RATE = """
@@ -419,6 +427,7 @@ BY_JOB: dict[str, str] = {
     "peak_days": PEAK_DAYS,
     "peak_markers": PEAK_MARKERS,
     "peak_days_by_country": PEAK_DAYS_BY_COUNTRY,
+    "rolling_new_cases": ROLLING_NEW_CASES,
     "snapshot_from_daily": SNAPSHOT_FROM_DAILY,
     "snapshot_vs_daily": SNAPSHOT_VS_DAILY,
     "global_reconcile": GLOBAL_RECONCILE,

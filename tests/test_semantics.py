@@ -241,3 +241,12 @@ def test_location_day_totals_null_sums(spark):
                                "uid long, state string, date date, confirmed long, deaths long")
     r = aggregates.location_day_totals(df).first()
     assert (r.locations, r.confirmed, r.deaths) == (2, None, 1)
+
+
+def test_rolling_mean_uses_calendar_days(spark):
+    days = [D(2020, 1, 1), D(2020, 1, 2), D(2020, 1, 9), D(2020, 1, 10)]
+    df = spark.createDataFrame([("A", d, v) for d, v in zip(days, [2, 4, None, 10])],
+                               "country string, date date, new_cases long")
+    got = [(r.rolling_avg, r.reported_days) for r in timeseries.rolling_mean(df).orderBy("date").collect()]
+    # 9 January is 8 days after the 1st, so its window holds only itself (a NULL).
+    assert got == [(2.0, 1), (3.0, 2), (None, 1), (10.0, 2)]
