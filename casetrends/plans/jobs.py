@@ -9,11 +9,16 @@ performs before returning the written rows read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.functions.names import COUNTRY_ALIASES
 from casetrends.operators import aggregates, charts, cleaning, quality, ranking, reconcile, rowwise, timeseries
+from casetrends.plans import report
+from casetrends.plans.upsert import LatestRowTable, country_table, county_table
 from casetrends.session import work_dir
 from casetrends.sources import Catalog, schemas
 from casetrends.sources.csv import read_csv_output, write_csv
@@ -381,8 +386,6 @@ def load_slices(rows: DataFrame, months: int = 6) -> list[tuple[int, F.Column]]:
     row groups outside a slice. Only the first and last load times are read to
     plan the slices. A NULL load time goes with the first slice.
     """
-    import datetime as dt
-
     lo, hi = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if lo is None:
         return [(0, F.col("loaded_at").isNull())]
@@ -400,7 +403,7 @@ def load_slices(rows: DataFrame, months: int = 6) -> list[tuple[int, F.Column]]:
     return out
 
 
-def merge_in_load_slices(table, rows: DataFrame, months: int = 6) -> list[int]:
+def merge_in_load_slices(table: LatestRowTable, rows: DataFrame, months: int = 6) -> list[int]:
     """Merge ``rows`` into ``table`` one load-time slice at a time, oldest first.
 
     Each slice's batch id is its start date as ``yyyymmdd``, so running the
@@ -416,10 +419,6 @@ def merge_in_load_slices(table, rows: DataFrame, months: int = 6) -> list[int]:
 
 def upsert_country_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the country reports into a persistent table, latest loaded row per cleaned (country, date)."""
-    import uuid
-
-    from casetrends.streaming.jobs import country_table
-
     table = country_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex))
     merge_in_load_slices(table, _cat(spark, data_dir).table("country_daily"))
     return table.read()
@@ -427,22 +426,16 @@ def upsert_country_daily(spark: SparkSession, data_dir: str, target: str | None
 
 def upsert_county_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the county reports into a persistent table, latest loaded row per (uid, date)."""
-    import uuid
-
-    from casetrends.streaming.jobs import county_table
-
     table = county_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex))
     merge_in_load_slices(table, _cat(spark, data_dir).table("county_daily"))
     return table.read()
 
 
 def report_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    from casetrends.plans import report
-
+    """The ETL run: four report tables written as CSV and Parquet; their names and row counts."""
     return report.report_etl(spark, data_dir)
 
 
 def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from casetrends.plans import report
-
+    """The whole report: every named table written as CSV and Parquet, then the ETL; names and row counts."""
     return report.full_report(spark, data_dir)

@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetrends.functions.dates import month_start
+from casetrends.functions.names import clean_country
 from casetrends.operators.cleaning import latest_per_key
-from casetrends.sources import fs
+from casetrends.sources import fs, schemas
 
 PART = "part_month"
 SIGN = "sign"
@@ -188,3 +189,19 @@ class LatestRowTable:
         """Batches staged completely but not yet released (left by an interrupted run)."""
         ids = [int(n) for n in fs.list_names(self.spark, f"{self.path}/staging") if n.isdigit()]
         return [i for i in sorted(ids) if fs.exists(self.spark, f"{self.staging_path(i)}/_DONE")]
+
+
+def _clean_country(df: DataFrame) -> DataFrame:
+    return df.withColumn("country", clean_country("country"))
+
+
+def country_table(spark: SparkSession, root: str) -> LatestRowTable:
+    """Merged country-by-day reports: cleaned country, latest loaded row per (country, date)."""
+    return LatestRowTable(spark, f"{root.rstrip('/')}/country_daily", schemas.schema("country_daily"),
+                          ("country", "date"), prepare=_clean_country)
+
+
+def county_table(spark: SparkSession, root: str) -> LatestRowTable:
+    """Merged county-by-day reports: latest loaded row per (uid, date)."""
+    return LatestRowTable(spark, f"{root.rstrip('/')}/county_daily", schemas.schema("county_daily"),
+                          ("uid", "date"))

@@ -26,28 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from casetrends.functions.names import clean_country
-from casetrends.operators import timeseries
-from casetrends.plans.upsert import PART, LatestRowTable
+from casetrends.operators import aggregates, charts, quality, ranking, timeseries
+from casetrends.plans.report import write_outputs
+from casetrends.plans.upsert import PART, LatestRowTable, country_table, county_table
 from casetrends.sources import fs, schemas
 from casetrends.streaming.totals import DeltaTotals
 
 
-def _clean_country(df: DataFrame) -> DataFrame:
-    return df.withColumn("country", clean_country("country"))
-
-
-def country_table(spark: SparkSession, root: str) -> LatestRowTable:
-    """Merged country-by-day reports: cleaned country, latest loaded row per (country, date)."""
-    return LatestRowTable(spark, f"{root}/country_daily", schemas.schema("country_daily"),
-                          ("country", "date"), prepare=_clean_country)
-
-
-def county_table(spark: SparkSession, root: str) -> LatestRowTable:
-    """Merged county-by-day reports: latest loaded row per (uid, date)."""
-    return LatestRowTable(spark, f"{root}/county_daily", schemas.schema("county_daily"), ("uid", "date"))
-
-
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -171,8 +156,6 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def country_report_outputs(merged: DataFrame, trend_country: str = "USA") -> dict[str, Callable[[], DataFrame]]:
     """Report tables derived from the merged country table (one cleaned row per country and date)."""
-    from casetrends.operators import aggregates, charts, quality, ranking
-
     def increases() -> DataFrame:
         return timeseries.daily_increase(merged.select("date", "country", "confirmed"), ("country",)).select(
             "date", "country", "confirmed", "prev_confirmed", "daily_increase")
@@ -205,8 +188,6 @@ class ReportRefreshStream:
         self.trend_country = trend_country
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        from casetrends.plans.report import write_outputs
-
         changes = self.table.merge(batch, batch_id)
         if changes is None:
             return

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from casetrends.plans import jobs
@@ -11,10 +13,17 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-PLAIN_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n)) and n not in {
-    "csv_sink", "parquet_sink", "clean_country_daily", "upsert_country_daily", "upsert_county_daily",
-    "report_etl", "full_report", "merge_in_load_slices", "load_slices", "work_dir", "read_csv_output",
-    "write_csv", "read_parquet", "write_parquet", "Catalog", "DataFrame", "SparkSession"}]
+WRITING_JOBS = {"csv_sink", "parquet_sink", "clean_country_daily", "upsert_country_daily", "upsert_county_daily",
+                "report_etl", "full_report"}
+
+
+def _is_job(f) -> bool:
+    if not inspect.isfunction(f) or f.__module__ != jobs.__name__ or f.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]
+
+
+PLAIN_JOBS = sorted(n for n, f in vars(jobs).items() if _is_job(f) and n not in WRITING_JOBS)
 
 
 @pytest.mark.parametrize("name", PLAIN_JOBS)

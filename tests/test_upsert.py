@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casetrends.operators.cleaning import reduce_country_daily, reduce_county_daily
 from casetrends.plans import jobs
 from casetrends.sources import Catalog, schemas
-from casetrends.streaming.jobs import country_table, county_table
+from casetrends.plans.upsert import country_table, county_table
 from tests.rows import norm_rows
 
 
