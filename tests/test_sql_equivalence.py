@@ -26,3 +26,10 @@ def test_job_matches_sql(spark, name, folder):
     got = getattr(jobs, name)(spark, d).collect()
     want = duck(d).execute(BY_JOB[name]).fetchall()
     assert_same_rows(got, want, f"{name}@{folder}")
+
+
+@pytest.mark.parametrize("name", ["report_etl", "upsert_country_daily", "upsert_county_daily"])
+def test_pipeline_matches_sql(spark, name):
+    d = data_dir("odd")
+    got = getattr(jobs, name)(spark, d).collect()
+    assert_same_rows(got, duck(d).execute(BY_JOB[name]).fetchall(), f"{name}@odd")
