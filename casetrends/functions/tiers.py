@@ -23,7 +23,7 @@ def severity(c: str | Column, bounds: Sequence[tuple[int, str]] = SEVERITY_BOUND
     """Tier label of a count. Negative counts fall in the lowest tier.
 
     A NULL count fails every comparison and so falls through to the top tier,
-    as the original report does; pass ``null_label`` to label it otherwise.
+    which is the report's definition; pass ``null_label`` to label it otherwise.
     """
     c = F.col(c) if isinstance(c, str) else c
     expr = F.when(c.isNull(), F.lit(null_label)) if null_label != top_label else None
