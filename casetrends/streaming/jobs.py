@@ -7,7 +7,8 @@ wins, whenever it arrives) and the derived table is brought up to date:
 
 - daily increases: recomputed for the months from the earliest month the
   batch changed onward, since a late row changes its own increase and the
-  next row's; older months are untouched;
+  next row's; older months are neither read nor rewritten (a table of each
+  country's last row per month seeds the first lag);
 - regional and state-by-day totals: the batch's change set (old versions
   out, new versions in) is added to the previous totals.
 
@@ -50,29 +51,41 @@ class DailyIncreaseStream:
         self.root = root.rstrip("/")
         self.table = country_table(spark, self.root)
         self.result_path = f"{self.root}/daily_increase"
+        self.month_last_path = f"{self.root}/month_last"
 
     def refresh(self, from_month) -> None:
-        """Recompute increases for months >= ``from_month`` and replace those partitions."""
+        """Recompute increases for months >= ``from_month`` and replace those partitions.
+
+        Each country's first lag in the recomputed months is seeded from its
+        last row before them, taken from a small table of each country's last
+        row per month, so older months of the merged table are not read.
+        """
         stored = self.table.stored().select("country", "date", "confirmed", PART)
         recent = stored.where(F.col(PART) >= F.lit(from_month))
-        # Each country's last row before the recomputed months seeds its first lag.
-        seed = (stored.where(F.col(PART) < F.lit(from_month))
+        month_last = (recent.groupBy("country", PART)
+                      .agg(F.max(F.struct("date", "confirmed")).alias("_last"))
+                      .select("country", F.col("_last.date").alias("date"),
+                              F.col("_last.confirmed").alias("confirmed"), PART))
+        (month_last.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(self.month_last_path))
+        seed = (self._month_last().where(F.col(PART) < F.lit(from_month))
                 .groupBy("country").agg(F.max(F.struct("date", "confirmed")).alias("_s")))
         inc = timeseries.with_previous(recent, ["confirmed"], ("country",))
         inc = inc.join(seed, "country", "left").withColumn(
             "prev_confirmed",
             F.when(F.col(timeseries.FIRST), F.col("_s.confirmed")).otherwise(F.col("prev_confirmed")))
-        first_ever = F.col(timeseries.FIRST) & F.col("_s").isNull()
-        out = inc.select(
-            "date", "country", "confirmed", "prev_confirmed",
-            F.when(first_ever | F.col("prev_confirmed").isNull(), F.lit(0).cast("long"))
-            .otherwise(F.col("confirmed") - F.col("prev_confirmed")).alias("daily_increase"),
-            PART)
+        out = inc.select("date", "country", "confirmed", "prev_confirmed",
+                         timeseries.change("confirmed", "prev_confirmed").alias("daily_increase"), PART)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.result_path))
         if not fs.exists(self.spark, f"{self.result_path}/_SUCCESS"):
             fs.touch(self.spark, f"{self.result_path}/_SUCCESS")
 
+    def _month_last(self) -> DataFrame:
+        schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("date", T.DateType()),
+                               T.StructField("confirmed", T.LongType()), T.StructField(PART, T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.month_last_path)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.table.merge(batch, batch_id)
         if changes is None:
