@@ -252,6 +252,18 @@ def death_growth_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         "country", "date", "new_deaths", "prev_deaths", "death_growth_pct")
 
 
+def region_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and date: countries reporting and the sums of their stored daily flows.
+
+    Flows (not levels) are summed, so each region's series adds up over time
+    to its true totals; one latest-loaded row per cleaned country and date.
+    """
+    reduced = _reduced_country_daily(spark, data_dir, "new_cases", "new_deaths", "new_recovered", "who_region")
+    return reduced.groupBy("who_region", "date").agg(
+        F.count(F.lit(1)).alias("countries"),
+        *[F.sum(c).cast("long").alias(c) for c in ("new_cases", "new_deaths", "new_recovered")])
+
+
 def rolling_new_cases(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Per country and date, the mean of the stored new cases over the last ``days`` calendar days."""
     reduced = _reduced_country_daily(spark, data_dir, "new_cases")

@@ -188,6 +188,12 @@ SELECT g.date, g.confirmed AS global_confirmed, p.countries_confirmed, coalesce(
 FROM global_daily g LEFT JOIN p USING (date)
 """
 
+REGION_DAILY_SERIES = f"""
+SELECT who_region, date, count(*) AS countries, CAST(sum(new_cases) AS BIGINT) AS new_cases,
+       CAST(sum(new_deaths) AS BIGINT) AS new_deaths, CAST(sum(new_recovered) AS BIGINT) AS new_recovered
+FROM ({_reduced_country(['new_cases', 'new_deaths', 'new_recovered', 'who_region'])}) GROUP BY who_region, date
+"""
+
 ROLLING_NEW_CASES = f"""
 SELECT country, date, new_cases,
        avg(new_cases) OVER w AS rolling_avg, count(*) OVER w AS reported_days
@@ -428,6 +434,7 @@ BY_JOB: dict[str, str] = {
     "peak_markers": PEAK_MARKERS,
     "peak_days_by_country": PEAK_DAYS_BY_COUNTRY,
     "rolling_new_cases": ROLLING_NEW_CASES,
+    "region_daily_series": REGION_DAILY_SERIES,
     "snapshot_from_daily": SNAPSHOT_FROM_DAILY,
     "snapshot_vs_daily": SNAPSHOT_VS_DAILY,
     "global_reconcile": GLOBAL_RECONCILE,

@@ -1,0 +1 @@
+"""Structured Streaming jobs (``jobs``) and change-set totals (``totals``)."""
