@@ -398,10 +398,12 @@ def load_slices(rows: DataFrame, months: int = 6) -> list[tuple[int, F.Column]]:
     row groups outside a slice. Only the first and last load times are read to
     plan the slices. A NULL load time goes with the first slice.
     """
-    lo, hi = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    # Bounds as microseconds since the epoch: independent of the session time zone.
+    lo, hi = rows.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
     if lo is None:
         return [(0, F.col("loaded_at").isNull())]
-    lo, hi = lo.astimezone(dt.timezone.utc), hi.astimezone(dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    lo, hi = epoch + dt.timedelta(microseconds=lo), epoch + dt.timedelta(microseconds=hi)
     start = dt.datetime(lo.year, lo.month - (lo.month - 1) % months, 1, tzinfo=dt.timezone.utc)
     out = []
     while start <= hi:

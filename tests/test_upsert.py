@@ -80,3 +80,16 @@ def test_retry_after_commit_reuses_staged_changes(spark, sf0001, tmp_path):
 def test_upsert_jobs_equal_reduced_tables(spark, odd, tmp_path):
     got = jobs.upsert_country_daily(spark, odd, str(tmp_path / "c"))
     assert same(got, reduce_country_daily(Catalog(spark, odd).table("country_daily")))
+
+
+def test_load_slices_cover_every_row_in_any_session_time_zone(spark, sf0001):
+    src = Catalog(spark, sf0001).table("country_daily")
+    total = src.count()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            slices = jobs.load_slices(src)
+            assert sum(src.where(cond).count() for _, cond in slices) == total
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
