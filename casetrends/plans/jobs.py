@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from casetrends.functions.names import COUNTRY_ALIASES
 from casetrends.operators import aggregates, charts, cleaning, quality, ranking, reconcile, rowwise, timeseries
 from casetrends.plans import report
-from casetrends.plans.upsert import LatestRowTable, country_table, county_table
+from casetrends.plans.upsert import LatestRowTable, country_table, county_table, province_table
 from casetrends.session import work_dir
 from casetrends.sources import Catalog, schemas
 from casetrends.sources.csv import read_csv_output, write_csv
@@ -445,6 +445,13 @@ def upsert_county_daily(spark: SparkSession, data_dir: str, target: str | None =
     return table.read()
 
 
+def upsert_province_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the province reports into a persistent table, latest loaded row per cleaned location and date."""
+    table = province_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex))
+    merge_in_load_slices(table, _cat(spark, data_dir).table("province_daily"))
+    return table.read()
+
+
 def report_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ETL run: four report tables written as CSV and Parquet; their names and row counts."""
     return report.report_etl(spark, data_dir)

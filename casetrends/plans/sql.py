@@ -308,6 +308,13 @@ UPSERT_COUNTRY_DAILY = CLEAN_COUNTRY_DAILY
 UPSERT_COUNTY_DAILY = (f"SELECT {', '.join(schemas.columns('county_daily'))} "
                        f"FROM ({_reduced_county(_COUNTY_REST)})")
 
+_PROVINCE_REST = ["lat", "lon", "confirmed", "deaths", "recovered", "active", "who_region"]
+UPSERT_PROVINCE_DAILY = (
+    f"SELECT {', '.join(schemas.columns('province_daily'))} FROM ("
+    + _latest(f"(SELECT coalesce(province, 'Unknown') AS province, {_clean()} AS country, "
+              f"{', '.join(c for c in schemas.columns('province_daily') if c not in ('province', 'country'))} "
+              f"FROM province_daily)", "country, province, date", _PROVINCE_REST) + ")")
+
 DISTINCT_COUNTRIES = f"SELECT DISTINCT {_clean()} AS country FROM country_daily"
 
 PROVINCE_DAILY_INCREASE = f"""
@@ -463,6 +470,7 @@ BY_JOB: dict[str, str] = {
     "clean_country_daily": CLEAN_COUNTRY_DAILY,
     "upsert_country_daily": UPSERT_COUNTRY_DAILY,
     "upsert_county_daily": UPSERT_COUNTY_DAILY,
+    "upsert_province_daily": UPSERT_PROVINCE_DAILY,
     "distinct_countries": DISTINCT_COUNTRIES,
     "province_daily_increase": PROVINCE_DAILY_INCREASE,
     "county_daily_increase": COUNTY_DAILY_INCREASE,

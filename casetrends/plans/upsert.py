@@ -195,6 +195,10 @@ def _clean_country(df: DataFrame) -> DataFrame:
     return df.withColumn("country", clean_country("country"))
 
 
+def _clean_location(df: DataFrame) -> DataFrame:
+    return _clean_country(df).withColumn("province", F.coalesce(F.col("province"), F.lit("Unknown")))
+
+
 def country_table(spark: SparkSession, root: str) -> LatestRowTable:
     """Merged country-by-day reports: cleaned country, latest loaded row per (country, date)."""
     return LatestRowTable(spark, f"{root.rstrip('/')}/country_daily", schemas.schema("country_daily"),
@@ -205,3 +209,9 @@ def county_table(spark: SparkSession, root: str) -> LatestRowTable:
     """Merged county-by-day reports: latest loaded row per (uid, date)."""
     return LatestRowTable(spark, f"{root.rstrip('/')}/county_daily", schemas.schema("county_daily"),
                           ("uid", "date"))
+
+
+def province_table(spark: SparkSession, root: str) -> LatestRowTable:
+    """Merged province reports: cleaned country, NULL province as 'Unknown', latest row per location-day."""
+    return LatestRowTable(spark, f"{root.rstrip('/')}/province_daily", schemas.schema("province_daily"),
+                          ("country", "province", "date"), prepare=_clean_location)

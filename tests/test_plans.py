@@ -14,7 +14,7 @@ def plan(df) -> str:
 
 
 WRITING_JOBS = {"csv_sink", "parquet_sink", "clean_country_daily", "upsert_country_daily", "upsert_county_daily",
-                "report_etl", "full_report"}
+                "upsert_province_daily", "report_etl", "full_report"}
 
 
 def _is_job(f) -> bool:

@@ -14,7 +14,8 @@ from tests.rows import assert_same_rows, duck
 
 # Jobs whose rows come from their own stand-in inputs or a stream; tested elsewhere.
 ELSEWHERE = {"csv_scan", "load_raw_tables", "stream_daily_increase", "stream_state_totals",
-             "stream_region_totals", "report_etl", "upsert_country_daily", "upsert_county_daily"}
+             "stream_region_totals", "report_etl", "upsert_country_daily", "upsert_county_daily",
+             "upsert_province_daily"}
 
 NAMES = sorted(n for n in BY_JOB if n not in ELSEWHERE)
 
@@ -28,7 +29,8 @@ def test_job_matches_sql(spark, name, folder):
     assert_same_rows(got, want, f"{name}@{folder}")
 
 
-@pytest.mark.parametrize("name", ["report_etl", "upsert_country_daily", "upsert_county_daily"])
+@pytest.mark.parametrize("name", ["report_etl", "upsert_country_daily", "upsert_county_daily",
+                                  "upsert_province_daily"])
 def test_pipeline_matches_sql(spark, name):
     d = data_dir("odd")
     got = getattr(jobs, name)(spark, d).collect()
