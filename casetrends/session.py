@@ -73,3 +73,27 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
         spark.conf.set(WORK_DIR_KEY, base)
     return "/".join([base.rstrip("/"), *parts]) if parts else base
+
+
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
+                 broadcast_limit_bytes: int = 64 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a cluster run over about ``input_bytes`` of report tables.
+
+    The initial shuffle partition count is sized so that each partition holds
+    about ``target_partition_bytes`` of the largest input; adaptive execution
+    then merges small partitions and splits skewed ones at run time. Scans
+    split files at the same size. Broadcast joins are capped at an explicit
+    size: only sides measured below it are broadcast, all others shuffle.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    conf = dict(RECOMMENDED_CONF)
+    conf.update({
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_limit_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_limit_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    })
+    return conf

@@ -250,3 +250,12 @@ def test_rolling_mean_uses_calendar_days(spark):
     got = [(r.rolling_avg, r.reported_days) for r in timeseries.rolling_mean(df).orderBy("date").collect()]
     # 9 January is 8 days after the 1st, so its window holds only itself (a NULL).
     assert got == [(2.0, 1), (3.0, 2), (None, 1), (10.0, 2)]
+
+
+def test_cluster_conf_scales_partitions():
+    from casetrends.session import cluster_conf
+    small = cluster_conf(10 * 1024**2)
+    big = cluster_conf(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.enabled"] == "true"
