@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from casetrends.functions.dates import month_start
 from casetrends.functions.tiers import severity
+from casetrends.operators.timeseries import FIRST, with_previous
 
 LEVELS = ("confirmed", "deaths", "recovered")
 
@@ -109,3 +110,17 @@ def location_day_totals(df: DataFrame, group: Sequence[str] = ("state", "date"),
     """
     return df.groupBy(*group).agg(F.count(location).alias("locations"),
                                   *[F.sum(m).cast("long").alias(m) for m in measures])
+
+
+def weekly_flows(df: DataFrame, key: str = "country", flow: str = "new_cases") -> DataFrame:
+    """Per key and ISO week (starting Monday): the summed flow and the previous reported week's sum.
+
+    ``week_change`` is this week's sum minus the previous reported week's
+    (NULL for a key's first week or when either sum is NULL); a week with no
+    rows is skipped, so "previous" is the previous reported week.
+    """
+    weeks = df.groupBy(key, F.trunc("date", "week").alias("week_start")).agg(
+        F.sum(flow).cast("long").alias(flow))
+    prev = with_previous(weeks, [flow], (key,), "week_start")
+    return prev.select(key, "week_start", flow, f"prev_{flow}",
+                       (F.col(flow) - F.col(f"prev_{flow}")).alias("week_change")).drop(FIRST)

@@ -264,6 +264,11 @@ def region_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.sum(c).cast("long").alias(c) for c in ("new_cases", "new_deaths", "new_recovered")])
 
 
+def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and ISO week: stored new cases, the previous reported week's, and the change."""
+    return aggregates.weekly_flows(_reduced_country_daily(spark, data_dir, "new_cases"))
+
+
 def rolling_new_cases(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Per country and date, the mean of the stored new cases over the last ``days`` calendar days."""
     reduced = _reduced_country_daily(spark, data_dir, "new_cases")

@@ -194,6 +194,14 @@ SELECT who_region, date, count(*) AS countries, CAST(sum(new_cases) AS BIGINT) A
 FROM ({_reduced_country(['new_cases', 'new_deaths', 'new_recovered', 'who_region'])}) GROUP BY who_region, date
 """
 
+WEEKLY_GROWTH = f"""
+SELECT country, week_start, new_cases, lag(new_cases) OVER w AS prev_new_cases,
+       new_cases - lag(new_cases) OVER w AS week_change
+FROM (SELECT country, CAST(date_trunc('week', date) AS DATE) AS week_start, CAST(sum(new_cases) AS BIGINT) AS new_cases
+      FROM ({_reduced_country(['new_cases'])}) GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY country ORDER BY week_start)
+"""
+
 ROLLING_NEW_CASES = f"""
 SELECT country, date, new_cases,
        avg(new_cases) OVER w AS rolling_avg, count(*) OVER w AS reported_days
@@ -441,6 +449,7 @@ BY_JOB: dict[str, str] = {
     "peak_markers": PEAK_MARKERS,
     "peak_days_by_country": PEAK_DAYS_BY_COUNTRY,
     "rolling_new_cases": ROLLING_NEW_CASES,
+    "weekly_growth": WEEKLY_GROWTH,
     "region_daily_series": REGION_DAILY_SERIES,
     "snapshot_from_daily": SNAPSHOT_FROM_DAILY,
     "snapshot_vs_daily": SNAPSHOT_VS_DAILY,
