@@ -395,25 +395,8 @@ CATALOG_LOAD = " UNION ALL ".join(
     f"FROM {t}" for t in schemas.TABLE_NAMES)
 
 
-def _null_cells(t: str) -> str:
-    return " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in schemas.columns(t))
-
-
-LOAD_RAW_TABLES = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({_null_cells(t)} AS BIGINT) AS null_cells FROM {t}"
-    for t in schemas.TABLE_NAMES)
-
 CSV_SINK = f"SELECT {', '.join(schemas.columns('country_daily'))} FROM country_daily"
 PARQUET_SINK = f"SELECT {', '.join(schemas.columns('county_daily'))} FROM county_daily"
-CSV_SCAN = f"SELECT {', '.join(schemas.columns('country_latest'))} FROM country_latest"
-
-STREAM_DAILY_INCREASE = DAILY_INCREASE
-STREAM_STATE_TOTALS = STATE_DAILY_TOTALS
-STREAM_REGION_TOTALS = f"""
-SELECT who_region, CAST(sum(confirmed) AS BIGINT) AS total_confirmed, CAST(sum(deaths) AS BIGINT) AS total_deaths,
-       CAST(sum(recovered) AS BIGINT) AS total_recovered
-FROM ({_reduced_country(_CD_REST)}) GROUP BY who_region
-"""
 
 REPORT_ETL = """
 WITH d AS (SELECT country, date, who_region FROM country_daily
@@ -490,12 +473,7 @@ BY_JOB: dict[str, str] = {
     "unmatched_countries": UNMATCHED_COUNTRIES,
     "quality_audit": QUALITY_AUDIT,
     "catalog_load": CATALOG_LOAD,
-    "load_raw_tables": LOAD_RAW_TABLES,
     "csv_sink": CSV_SINK,
     "parquet_sink": PARQUET_SINK,
-    "csv_scan": CSV_SCAN,
-    "stream_daily_increase": STREAM_DAILY_INCREASE,
-    "stream_state_totals": STREAM_STATE_TOTALS,
-    "stream_region_totals": STREAM_REGION_TOTALS,
     "report_etl": REPORT_ETL,
 }

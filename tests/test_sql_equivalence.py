@@ -12,10 +12,8 @@ from casetrends.plans.sql import BY_JOB
 from tests.conftest import data_dir
 from tests.rows import assert_same_rows, duck
 
-# Jobs whose rows come from their own stand-in inputs or a stream; tested elsewhere.
-ELSEWHERE = {"csv_scan", "load_raw_tables", "stream_daily_increase", "stream_state_totals",
-             "stream_region_totals", "report_etl", "upsert_country_daily", "upsert_county_daily",
-             "upsert_province_daily"}
+# Pipelines that write several tables; compared on the small table copy below.
+ELSEWHERE = {"report_etl", "upsert_country_daily", "upsert_county_daily", "upsert_province_daily"}
 
 NAMES = sorted(n for n in BY_JOB if n not in ELSEWHERE)
 
