@@ -93,3 +93,18 @@ def test_load_slices_cover_every_row_in_any_session_time_zone(spark, sf0001):
             assert sum(src.where(cond).count() for _, cond in slices) == total
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_rerun_skips_same_rows_and_merges_grown_slices(spark, sf0001, tmp_path):
+    src = Catalog(spark, sf0001).table("country_daily")
+    table = country_table(spark, str(tmp_path / "t"))
+    first = jobs.merge_in_load_slices(table, src)
+    assert jobs.merge_in_load_slices(table, src) == first
+    assert table.loads().count() == len(first)
+    # Drop the latest load day, merge, then merge the full table: the grown slice merges again.
+    last_day = src.agg(F.max("loaded_at")).first()[0]
+    older = src.where(F.col("loaded_at") < F.lit(last_day))
+    target = country_table(spark, str(tmp_path / "u"))
+    jobs.merge_in_load_slices(target, older)
+    jobs.merge_in_load_slices(target, src)
+    assert same(target.read(), reduce_country_daily(src))
