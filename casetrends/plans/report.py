@@ -52,6 +52,11 @@ def write_outputs(spark: SparkSession, outputs: Mapping[str, Callable[[], DataFr
     return out
 
 
+def read_outputs(spark: SparkSession, out_dir: str, names: tuple[str, ...] = ETL_OUTPUTS) -> dict[str, DataFrame]:
+    """The written report tables by name, read back from their Parquet copies."""
+    return {n: read_parquet(spark, f"{out_dir}/{n}/parquet") for n in names}
+
+
 # ------------------------------------------------------------------ ETL
 
 def etl_tables(country_daily: DataFrame, country_latest: DataFrame) -> dict[str, DataFrame]:

@@ -40,5 +40,6 @@ def test_report_etl_writes_both_formats(spark, tmp_path):
         assert os.path.exists(f"{out}/{name}/parquet/_SUCCESS")
         back = spark.read.parquet(f"{out}/{name}/parquet")
         assert back.count() == counts[name]
-    trend = spark.read.parquet(f"{out}/daily_trend/parquet")
-    assert dict(trend.dtypes)["prev_confirmed"] == "bigint"
+    tables = report.read_outputs(spark, out)
+    assert {n: t.count() for n, t in tables.items()} == counts
+    assert dict(tables["daily_trend"].dtypes)["prev_confirmed"] == "bigint"
