@@ -94,5 +94,5 @@ def test_full_report_counts_match_jobs(spark, sf0001, tmp_path):
         assert counts[name] == getattr(jobs, name)(spark, sf0001).count(), name
     assert counts["region_totals"] == reduce_country_daily(
         Catalog(spark, sf0001).table("country_daily")).select("who_region").distinct().count()
-    for name in ("top_countries", "death_report", "region_summary", "daily_trend"):
-        assert name in counts
+    from casetrends.plans.report import ETL_OUTPUTS, FULL_REPORT_OUTPUTS
+    assert list(counts) == list(FULL_REPORT_OUTPUTS) + list(ETL_OUTPUTS)
