@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from casetrends.operators import timeseries
 from casetrends.operators.cleaning import reduce_country_daily
 from casetrends.plans import jobs
+from casetrends.plans.report import ETL_OUTPUTS, FULL_REPORT_OUTPUTS, full_report
 from casetrends.sources import Catalog
 from tests.rows import norm_rows
 
@@ -85,7 +86,6 @@ def test_peak_markers_match_peak_days(spark, odd):
 
 
 def test_full_report_counts_match_jobs(spark, sf0001, tmp_path):
-    from casetrends.plans.report import full_report
     counts = {r.output_name: r.row_count for r in full_report(spark, sf0001, str(tmp_path / "out")).collect()}
     for name in ("null_report", "missing_province_count", "county_distribution", "geo_points", "top_confirmed",
                  "daily_new_cases", "death_growth", "peak_markers", "compare_sources", "source_discrepancies",
@@ -94,5 +94,4 @@ def test_full_report_counts_match_jobs(spark, sf0001, tmp_path):
         assert counts[name] == getattr(jobs, name)(spark, sf0001).count(), name
     assert counts["region_totals"] == reduce_country_daily(
         Catalog(spark, sf0001).table("country_daily")).select("who_region").distinct().count()
-    from casetrends.plans.report import ETL_OUTPUTS, FULL_REPORT_OUTPUTS
     assert list(counts) == list(FULL_REPORT_OUTPUTS) + list(ETL_OUTPUTS)
