@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from casetrends.functions.names import clean_country
 from casetrends.operators import aggregates, charts, quality, ranking, timeseries
-from casetrends.plans.report import write_outputs
+from casetrends.operators.cleaning import clean_names
+from casetrends.plans.report import report_tables, write_outputs
 from casetrends.plans.upsert import PART, LatestRowTable, country_table, county_table
-from casetrends.sources import fs, schemas
+from casetrends.sources import Catalog, fs, schemas
 from casetrends.streaming.totals import DeltaTotals
 
 
@@ -167,8 +169,14 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------------ report refresh
 
+# Named report outputs that depend on the country reports; the others depend
+# only on the snapshots, the world series and the province and county tables.
+COUNTRY_OUTPUTS = ("duplicate_keys", "dedup_audit", "distinct_countries", "region_totals", "region_stack",
+                   "monthly_totals", "country_trend")
+
+
 def country_report_outputs(merged: DataFrame, trend_country: str = "USA") -> dict[str, Callable[[], DataFrame]]:
-    """Report tables derived from the merged country table (one cleaned row per country and date)."""
+    """Tables derived from the merged country table alone (one cleaned row per country and date)."""
     def increases() -> DataFrame:
         return timeseries.daily_increase(merged.select("date", "country", "confirmed"), ("country",)).select(
             "date", "country", "confirmed", "prev_confirmed", "daily_increase")
@@ -186,35 +194,57 @@ def country_report_outputs(merged: DataFrame, trend_country: str = "USA") -> dic
 
 
 class ReportRefreshStream:
-    """After each load of country report rows, merge it and rewrite every derived report output.
-
-    Outputs go to ``<root>/outputs/<name>/{csv,parquet}``, replacing the
-    previous refresh. A batch's outputs are rewritten before its staging is
-    released, so a run stopped in between redoes the refresh on restart.
+    """After each load of country report rows, merge it and rewrite the report outputs it changes.
+
+    The country-derived outputs are rewritten from the merged table after every
+    load. The duplicate audits come from a key-count table kept per batch, since
+    the merged table holds only the winning rows. When the folder of the other
+    inputs is given, the named outputs that depend only on them are written
+    once, so the output folder holds the whole report. Outputs go to
+    ``<root>/outputs/<name>/{csv,parquet}``. A batch's outputs are rewritten
+    before its staging is released, so a run stopped in between redoes the
+    refresh on restart.
     """
 
-    def __init__(self, spark: SparkSession, root: str, trend_country: str = "USA"):
+    def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None, trend_country: str = "USA"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = country_table(spark, self.root)
+        self.key_counts = DeltaTotals(spark, f"{self.root}/key_counts",
+                                      [("country", T.StringType()), ("date", T.DateType())], [])
         self.out_dir = f"{self.root}/outputs"
+        self.data_dir = data_dir
         self.trend_country = trend_country
 
+    def _outputs(self) -> dict[str, Callable[[], DataFrame]]:
+        merged = self.table.read()
+        outputs = country_report_outputs(merged, self.trend_country)
+        if self.data_dir is not None:
+            cat = Catalog(self.spark, self.data_dir)
+            named = report_tables(cat.table("province_daily"), merged, self.key_counts.read(count_as="count"),
+                                  clean_names(cat.table("country_latest")), clean_names(cat.table("country_stats")),
+                                  cat.table("county_daily"), cat.table("global_daily"), self.trend_country)
+            for name, build in named.items():
+                if name in COUNTRY_OUTPUTS or not fs.exists(self.spark, f"{self.out_dir}/{name}/parquet/_SUCCESS"):
+                    outputs[name] = build
+        return outputs
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.table.merge(batch, batch_id)
         if changes is None:
             return
-        merged = self.table.read()
-        write_outputs(self.spark, country_report_outputs(merged, self.trend_country), self.out_dir)
+        rows = batch.select(F.lit(1).alias("sign"), clean_country("country").alias("country"), "date")
+        self.key_counts.apply(rows, batch_id)
+        write_outputs(self.spark, self._outputs(), self.out_dir)
         self.table.release(batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         return _run(stream, self.process, checkpoint, available_now)
 
     def summary(self) -> DataFrame:
-        """(output_name, row_count) of the outputs as last refreshed."""
+        """(output_name, row_count) of every output as last refreshed."""
         parts = []
-        for name in country_report_outputs(self.table.read()):
+        for name in fs.list_names(self.spark, self.out_dir):
             path = f"{self.out_dir}/{name}/parquet"
             if fs.exists(self.spark, f"{path}/_SUCCESS"):
                 parts.append(self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
