@@ -259,3 +259,12 @@ def test_cluster_conf_scales_partitions():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from casetrends.__main__ import job_names, main
+    from tests.conftest import data_dir
+    assert "daily_increase" in job_names() and "full_report" in job_names()
+    out = str(tmp_path / "top")
+    assert main(["top_confirmed", data_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
