@@ -108,3 +108,28 @@ def test_rerun_skips_same_rows_and_merges_grown_slices(spark, sf0001, tmp_path):
     jobs.merge_in_load_slices(target, older)
     jobs.merge_in_load_slices(target, src)
     assert same(target.read(), reduce_country_daily(src))
+
+
+def test_staged_but_uncommitted_batch_commits_on_retry(spark, sf0001, tmp_path):
+    src = Catalog(spark, sf0001).table("county_daily")
+    table = county_table(spark, str(tmp_path / "t"))
+    # The run stops after staging, before the table is touched.
+    table._stage(src, 9)
+    assert table.read().count() == 0 and not table.is_merged(9)
+    table.merge(src, 9)
+    table.release(9)
+    assert same(table.read(), reduce_county_daily(src))
+
+
+def test_totals_apply_each_batch_once(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from casetrends.streaming.totals import DeltaTotals
+    totals = DeltaTotals(spark, str(tmp_path / "totals"), [("k", T.StringType())], ["v"])
+    first = spark.createDataFrame([(1, "a", 5), (1, "a", None), (1, None, 2)], "sign int, k string, v long")
+    totals.apply(first, 1)
+    totals.apply(first, 1)
+    second = spark.createDataFrame([(-1, "a", 5), (1, "b", None)], "sign int, k string, v long")
+    totals.apply(second, 2)
+    got = {r.k: (r.rows, r.v) for r in totals.read(count_as="rows").collect()}
+    assert got == {"a": (1, None), None: (1, 2), "b": (1, None)}
