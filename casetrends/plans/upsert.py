@@ -109,6 +109,7 @@ class LatestRowTable:
         stage = self.staging_path(batch_id)
         if self.prepare is not None:
             batch = self.prepare(batch)
+        fs.record_made(stage)
         incoming = latest_per_key(batch.select(*self.columns), self.keys, self.order)
         incoming = incoming.withColumn(PART, month_start(self.date)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -162,7 +163,7 @@ class LatestRowTable:
         """
         stage = self.staging_path(batch_id)
         if self.is_merged(batch_id):
-            return self.changes(batch_id) if fs.exists(self.spark, f"{stage}/_DONE") else None
+            return self.changes(batch_id) if self._pending(batch_id) else None
         if not fs.exists(self.spark, f"{stage}/_DONE"):
             self._stage(batch, batch_id)
         staged = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/state")
@@ -182,13 +183,23 @@ class LatestRowTable:
         return self.changes(batch_id).select(month_start(self.date).alias(PART)).distinct()
 
     def release(self, batch_id: int) -> None:
-        """Remove the batch's staging folder (created by ``merge``)."""
-        fs.delete(self.spark, self.staging_path(batch_id))
+        """Mark the batch done downstream: its staging folder is removed if this run made it.
+
+        A staging folder left by an interrupted earlier run is not removed; it
+        is marked released instead.
+        """
+        stage = self.staging_path(batch_id)
+        if not fs.delete_made(self.spark, stage) and fs.exists(self.spark, stage):
+            fs.touch(self.spark, f"{stage}/_RELEASED")
+
+    def _pending(self, batch_id: int) -> bool:
+        stage = self.staging_path(batch_id)
+        return fs.exists(self.spark, f"{stage}/_DONE") and not fs.exists(self.spark, f"{stage}/_RELEASED")
 
     def pending_batches(self) -> list[int]:
         """Batches staged completely but not yet released (left by an interrupted run)."""
         ids = [int(n) for n in fs.list_names(self.spark, f"{self.path}/staging") if n.isdigit()]
-        return [i for i in sorted(ids) if fs.exists(self.spark, f"{self.staging_path(i)}/_DONE")]
+        return [i for i in sorted(ids) if self._pending(i)]
 
 
 def _clean_country(df: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Folders this process created, the only ones it may remove again.
+_MADE: set[str] = set()
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -17,11 +20,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Delete ``path`` recursively. Callers pass only folders they created themselves."""
+def record_made(path: str) -> None:
+    """Note that this process created ``path``."""
+    _MADE.add(path.rstrip("/"))
+
+
+def made_here(path: str) -> bool:
+    return path.rstrip("/") in _MADE
+
+
+def delete_made(spark: SparkSession, path: str) -> bool:
+    """Delete ``path`` recursively if this process created it; returns whether it did."""
+    if not made_here(path):
+        return False
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+    _MADE.discard(path.rstrip("/"))
+    return True
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -3,7 +3,8 @@
 Each version is a complete, small table (one row per group) written to its own
 folder ``v=<batch_id>``; readers take the newest complete version. A batch
 whose version already exists is skipped, so a retried micro-batch never adds
-its changes twice. Versions older than the previous one are removed.
+its changes twice. Versions older than the previous one are removed when this
+process wrote them; versions left by earlier runs stay.
 
 Sums keep a count of non-NULL values next to them, so a group whose values are
 all NULL reads as NULL, and a group that loses all its rows disappears.
@@ -66,9 +67,10 @@ class DeltaTotals:
         both = base.unionByName(delta.select(*self.schema.fieldNames()))
         summed = both.groupBy(*self.key_names).agg(
             *[F.sum(c).cast("long").alias(c) for c in self.schema.fieldNames() if c not in self.key_names])
+        fs.record_made(f"{self.path}/v={batch_id}")
         summed.where(F.col("_rows") != 0).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
         for v in previous[:-1]:
-            fs.delete(self.spark, f"{self.path}/v={v}")
+            fs.delete_made(self.spark, f"{self.path}/v={v}")
 
     def read(self, count_as: str | None = None, prefix: str = "") -> DataFrame:
         """The current totals: keys, optional row count, and one sum per measure (NULL if none known)."""
