@@ -1,4 +1,4 @@
-"""Properties checked on random small report tables against plain-Python models."""
+"""Properties checked on random small report tables, made up by hypothesis, against plain-Python models."""
 
 from __future__ import annotations
 

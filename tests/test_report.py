@@ -1,4 +1,4 @@
-"""The ETL's own cleaning rules and the report pipelines' written outputs."""
+"""The ETL's own cleaning rules (on rows made up for the test) and the report pipelines' written outputs."""
 
 from __future__ import annotations
 

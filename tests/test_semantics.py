@@ -1,4 +1,4 @@
-"""Edge cases of the report's semantics, on small rows built here."""
+"""Edge cases of the report's semantics, on small rows made up for these tests."""
 
 from __future__ import annotations
 
