@@ -77,10 +77,10 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
                  broadcast_limit_bytes: int = 64 * 1024 * 1024) -> dict[str, str]:
-    """Settings for a cluster run over about ``input_bytes`` of report tables.
+    """Settings for a cluster run whose largest input table holds about ``input_bytes``.
 
     The initial shuffle partition count is sized so that each partition holds
-    about ``target_partition_bytes`` of the largest input; adaptive execution
+    about ``target_partition_bytes`` of that table; adaptive execution
     then merges small partitions and splits skewed ones at run time. Scans
     split files at the same size. Broadcast joins are capped at an explicit
     size: only sides measured below it are broadcast, all others shuffle.
