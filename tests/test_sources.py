@@ -105,3 +105,19 @@ def test_alias_then_strip_is_not_idempotent(spark):
     once = clean_names(df)
     assert once.first().country == "US"
     assert clean_names(once).first().country == "USA"
+
+
+def test_raw_export_with_missing_or_extra_column_fails(spark, tmp_path):
+    # Made-up exports: one drops the last header, one adds a header the table lacks.
+    headers = schemas.source_headers("global_daily")
+    row = ["2020-01-22", "1", "0", "0", "1", "0", "0", "0", "0.0", "0.0", "0.0", "1"]
+    missing = tmp_path / "missing.csv"
+    missing.write_text(",".join(headers[:-1]) + "\n" + ",".join(row[:-1]) + "\n")
+    extra = tmp_path / "extra.csv"
+    extra.write_text(",".join(headers + ["Extra"]) + "\n" + ",".join(row + ["x"]) + "\n")
+    for path in (missing, extra):
+        with pytest.raises(Exception):
+            read_csv_table(spark, str(path), "global_daily").collect()
+    good = tmp_path / "good.csv"
+    good.write_text(",".join(headers) + "\n" + ",".join(row) + "\n")
+    assert read_csv_table(spark, str(good), "global_daily").first().n_countries == 1
