@@ -449,21 +449,21 @@ def merge_in_load_slices(table: LatestRowTable, rows: DataFrame, months: int = 6
 
 def upsert_country_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the country reports into a persistent table, latest loaded row per cleaned (country, date)."""
-    table = country_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex))
+    table = country_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex), track_changes=False)
     merge_in_load_slices(table, _cat(spark, data_dir).table("country_daily"))
     return table.read()
 
 
 def upsert_county_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the county reports into a persistent table, latest loaded row per (uid, date)."""
-    table = county_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex))
+    table = county_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex), track_changes=False)
     merge_in_load_slices(table, _cat(spark, data_dir).table("county_daily"))
     return table.read()
 
 
 def upsert_province_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the province reports into a persistent table, latest loaded row per cleaned location and date."""
-    table = province_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex))
+    table = province_table(spark, target or work_dir(spark, "tables", "upsert", uuid.uuid4().hex), track_changes=False)
     merge_in_load_slices(table, _cat(spark, data_dir).table("province_daily"))
     return table.read()
 

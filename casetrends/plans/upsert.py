@@ -21,7 +21,8 @@ Layout under the table's folder:
 
 The change set lists, per key whose stored row changed, the old row with
 ``sign = -1`` (when there was one) and the new row with ``sign = +1``; streaming
-totals are kept current by adding it up.
+totals are kept current by adding it up. Tables whose users need no change
+set (``track_changes=False``) skip writing it.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ class LatestRowTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                  order: Sequence[str] = ("loaded_at",), date: str = "date",
-                 prepare: Callable[[DataFrame], DataFrame] | None = None):
+                 prepare: Callable[[DataFrame], DataFrame] | None = None, track_changes: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -63,6 +64,7 @@ class LatestRowTable:
         self.order = list(order)
         self.date = date
         self.prepare = prepare
+        self.track_changes = track_changes
 
     # ------------------------------------------------------------ locations
     @property
@@ -124,13 +126,14 @@ class LatestRowTable:
 
         # One null-safe full join pairs each key's incoming and stored row; the
         # greater one is kept, and the pairs where the incoming row wins are the
-        # change set. Both outputs are written from the one persisted join.
+        # change set. When both are written, they come from the one persisted join.
         a = incoming.select(*[F.col(k).alias(f"_a_{k}") for k in self.keys], self._row().alias("_new"))
         b = current.select(*[F.col(k).alias(f"_b_{k}") for k in self.keys], self._row().alias("_old"))
         on = [F.col(f"_a_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in self.keys]
         pairs = a.join(b, on, "full").select(
-            *[F.coalesce(F.col(f"_a_{k}"), F.col(f"_b_{k}")).alias(k) for k in self.keys],
-            "_new", "_old").persist(StorageLevel.MEMORY_AND_DISK)
+            *[F.coalesce(F.col(f"_a_{k}"), F.col(f"_b_{k}")).alias(k) for k in self.keys], "_new", "_old")
+        if self.track_changes:
+            pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rest = [c for c in self.columns if c not in self.keys]
             keep = F.greatest(F.col("_new"), F.col("_old"))
@@ -139,14 +142,17 @@ class LatestRowTable:
             state.withColumn(PART, month_start(self.date)).write.mode("overwrite").partitionBy(PART).parquet(
                 f"{stage}/state")
 
-            wins = pairs.where(F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") > F.col("_old"))))
-            plus = wins.select(F.lit(1).alias(SIGN), *self.keys, *[F.col(f"_new.{c}").alias(c) for c in rest])
-            minus = wins.where(F.col("_old").isNotNull()).select(
-                F.lit(-1).alias(SIGN), *self.keys, *[F.col(f"_old.{c}").alias(c) for c in rest])
-            (plus.unionByName(minus).select(SIGN, *self.columns)
-             .write.mode("overwrite").parquet(f"{stage}/changes"))
+            if self.track_changes:
+                new_wins = F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+                wins = pairs.where(new_wins)
+                plus = wins.select(F.lit(1).alias(SIGN), *self.keys, *[F.col(f"_new.{c}").alias(c) for c in rest])
+                minus = wins.where(F.col("_old").isNotNull()).select(
+                    F.lit(-1).alias(SIGN), *self.keys, *[F.col(f"_old.{c}").alias(c) for c in rest])
+                (plus.unionByName(minus).select(SIGN, *self.columns)
+                 .write.mode("overwrite").parquet(f"{stage}/changes"))
         finally:
-            pairs.unpersist()
+            if self.track_changes:
+                pairs.unpersist()
 
         log = incoming.agg(F.count(F.lit(1)).alias("rows"),
                            F.min(self.order[0]).alias("first_loaded_at"),
@@ -163,7 +169,7 @@ class LatestRowTable:
         """
         stage = self.staging_path(batch_id)
         if self.is_merged(batch_id):
-            return self.changes(batch_id) if self._pending(batch_id) else None
+            return self.changes(batch_id) if self.track_changes and self._pending(batch_id) else None
         if not fs.exists(self.spark, f"{stage}/_DONE"):
             self._stage(batch, batch_id)
         staged = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/state")
@@ -173,7 +179,7 @@ class LatestRowTable:
             fs.touch(self.spark, f"{self.data_path}/_SUCCESS")
         self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{stage}/load").write.mode("overwrite").parquet(
             f"{self.loads_path}/{batch_id}")
-        return self.changes(batch_id)
+        return self.changes(batch_id) if self.track_changes else None
 
     def changes(self, batch_id: int) -> DataFrame:
         schema = T.StructType([T.StructField(SIGN, T.IntegerType())] + list(self.schema.fields))
@@ -210,19 +216,19 @@ def _clean_location(df: DataFrame) -> DataFrame:
     return _clean_country(df).withColumn("province", F.coalesce(F.col("province"), F.lit("Unknown")))
 
 
-def country_table(spark: SparkSession, root: str) -> LatestRowTable:
+def country_table(spark: SparkSession, root: str, track_changes: bool = True) -> LatestRowTable:
     """Merged country-by-day reports: cleaned country, latest loaded row per (country, date)."""
     return LatestRowTable(spark, f"{root.rstrip('/')}/country_daily", schemas.schema("country_daily"),
-                          ("country", "date"), prepare=_clean_country)
+                          ("country", "date"), prepare=_clean_country, track_changes=track_changes)
 
 
-def county_table(spark: SparkSession, root: str) -> LatestRowTable:
+def county_table(spark: SparkSession, root: str, track_changes: bool = True) -> LatestRowTable:
     """Merged county-by-day reports: latest loaded row per (uid, date)."""
     return LatestRowTable(spark, f"{root.rstrip('/')}/county_daily", schemas.schema("county_daily"),
-                          ("uid", "date"))
+                          ("uid", "date"), track_changes=track_changes)
 
 
-def province_table(spark: SparkSession, root: str) -> LatestRowTable:
+def province_table(spark: SparkSession, root: str, track_changes: bool = True) -> LatestRowTable:
     """Merged province reports: cleaned country, NULL province as 'Unknown', latest row per location-day."""
     return LatestRowTable(spark, f"{root.rstrip('/')}/province_daily", schemas.schema("province_daily"),
-                          ("country", "province", "date"), prepare=_clean_location)
+                          ("country", "province", "date"), prepare=_clean_location, track_changes=track_changes)

@@ -133,3 +133,16 @@ def test_totals_apply_each_batch_once(spark, tmp_path):
     totals.apply(second, 2)
     got = {r.k: (r.rows, r.v) for r in totals.read(count_as="rows").collect()}
     assert got == {"a": (1, None), None: (1, 2), "b": (1, None)}
+
+
+def test_table_without_change_sets_merges_the_same(spark, odd, tmp_path):
+    src = Catalog(spark, odd).table("province_daily")
+    from casetrends.operators.cleaning import reduce_province_daily
+    from casetrends.plans.upsert import province_table
+    table = province_table(spark, str(tmp_path / "t"), track_changes=False)
+    for i, part in enumerate(src.randomSplit([1.0, 1.0], seed=3)):
+        assert table.merge(part, i) is None
+        table.release(i)
+    assert table.merge(src, 0) is None
+    assert same(table.read(), reduce_province_daily(src))
+    assert table.loads().count() == 2
