@@ -268,3 +268,14 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "top")
     assert main(["top_confirmed", data_dir("sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_weekly_flows_compare_with_previous_reported_week(spark):
+    # Mon 6 Jan and Wed 8 Jan share a week; the week of 13 Jan is missing; 20 Jan has only NULL.
+    rows = [("A", D(2020, 1, 6), 3), ("A", D(2020, 1, 8), 4), ("A", D(2020, 1, 27), 10),
+            ("A", D(2020, 1, 20), None), ("B", D(2020, 1, 8), 1)]
+    df = spark.createDataFrame(rows, "country string, date date, new_cases long")
+    got = {(r.country, r.week_start): (r.new_cases, r.prev_new_cases, r.week_change)
+           for r in aggregates.weekly_flows(df).collect()}
+    assert got == {("A", D(2020, 1, 6)): (7, None, None), ("A", D(2020, 1, 20)): (None, 7, None),
+                   ("A", D(2020, 1, 27)): (10, None, None), ("B", D(2020, 1, 6)): (1, None, None)}
