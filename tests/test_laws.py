@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from casetrends.operators import timeseries
@@ -9,6 +10,7 @@ from casetrends.operators.cleaning import reduce_country_daily
 from casetrends.plans import jobs
 from casetrends.plans.report import ETL_OUTPUTS, FULL_REPORT_OUTPUTS, full_report
 from casetrends.sources import Catalog
+from tests.conftest import data_dir
 from tests.rows import norm_rows
 
 
@@ -67,9 +69,11 @@ def test_result_does_not_depend_on_partitioning(spark, odd):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-def test_approximate_distinct_within_five_percent(spark, sf001):
-    exact = {r.state: r.county_count for r in jobs.county_distribution(spark, sf001).collect()}
-    approx = {r.state: r.estimated_counties for r in jobs.county_distribution_approx(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_within_five_percent(spark, folder):
+    d = data_dir(folder)
+    exact = {r.state: r.county_count for r in jobs.county_distribution(spark, d).collect()}
+    approx = {r.state: r.estimated_counties for r in jobs.county_distribution_approx(spark, d).collect()}
     assert set(exact) == set(approx)
     for state, n in exact.items():
         if n == 0:
