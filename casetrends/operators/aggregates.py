@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.functions.dates import month_start
-from casetrends.functions.tiers import severity
+from casetrends.functions.tiers import SEVERITY_LABELS, severity
 from casetrends.operators.timeseries import FIRST, with_previous
 
 LEVELS = ("confirmed", "deaths", "recovered")
@@ -83,15 +83,17 @@ def with_severity(df: DataFrame, count: str = "confirmed", name: str = "severity
 
 
 def severity_distribution(df: DataFrame, count: str = "confirmed") -> DataFrame:
-    """Rows per severity tier and each tier's share in percent; empty tiers absent.
+    """Rows per severity tier and each tier's share in percent, Low to Critical; empty tiers absent.
 
     The share divides by the total over the (at most four) tier rows, so the
     window that carries the total sees only those rows.
     """
     tiers = df.groupBy(severity(count).alias("severity")).agg(F.count(F.lit(1)).alias("countries"))
     total = F.sum("countries").over(Window.partitionBy())
-    return tiers.select("severity", "countries",
-                        (F.col("countries") * F.lit(100) / total).cast("double").alias("share_pct"))
+    tier_order = F.array_position(F.array(*[F.lit(t) for t in SEVERITY_LABELS]), F.col("severity"))
+    return (tiers.select("severity", "countries",
+                         (F.col("countries") * F.lit(100) / total).cast("double").alias("share_pct"))
+            .orderBy(tier_order))
 
 
 def severity_by_group(df: DataFrame, group: str = "who_region", count: str = "confirmed") -> DataFrame:

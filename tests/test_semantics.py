@@ -279,3 +279,10 @@ def test_weekly_flows_compare_with_previous_reported_week(spark):
            for r in aggregates.weekly_flows(df).collect()}
     assert got == {("A", D(2020, 1, 6)): (7, None, None), ("A", D(2020, 1, 20)): (None, 7, None),
                    ("A", D(2020, 1, 27)): (10, None, None), ("B", D(2020, 1, 6)): (1, None, None)}
+
+
+def test_severity_distribution_in_tier_order(spark):
+    df = spark.createDataFrame([("a", 2_000_000), ("b", 5), ("c", 50_000), ("d", 500_000)],
+                               "country string, confirmed long")
+    assert [r.severity for r in aggregates.severity_distribution(df).collect()] == [
+        "Low", "Medium", "High", "Critical"]
