@@ -10,7 +10,10 @@ wins, whenever it arrives) and the derived table is brought up to date:
   next row's; older months are neither read nor rewritten (a table of each
   country's last row per month seeds the first lag);
 - regional and state-by-day totals: the batch's change set (old versions
-  out, new versions in) is added to the previous totals.
+  out, new versions in) is added to the previous totals;
+- the whole report: tables derived from the country reports are rewritten
+  from the merged table, and the duplicate audits from a key-count table
+  kept per batch.
 
 Progress is checkpointed by Structured Streaming; with the staging of each
 batch (see ``LatestRowTable``) a stopped job restarts from its checkpoint
