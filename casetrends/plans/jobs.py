@@ -362,6 +362,12 @@ def county_daily_increase(spark: SparkSession, data_dir: str) -> DataFrame:
         "deaths", timeseries.strict_change("deaths", "prev_deaths").alias("deaths_increase"))
 
 
+def county_rolling_increase(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per county location and date, the mean daily confirmed increase over the last ``days`` calendar days."""
+    inc = county_daily_increase(spark, data_dir).select("uid", "date", "daily_increase")
+    return timeseries.rolling_mean(inc, ("uid",), "daily_increase", days=days)
+
+
 def state_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     reduced = _reduced_county_daily(spark, data_dir, "state", "confirmed", "deaths")
     return aggregates.location_day_totals(reduced)

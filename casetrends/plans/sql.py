@@ -342,6 +342,13 @@ SELECT uid, date, confirmed,
 FROM ({_reduced_county(['confirmed', 'deaths'])}) WINDOW w AS (PARTITION BY uid ORDER BY date)
 """
 
+COUNTY_ROLLING_INCREASE = f"""
+SELECT uid, date, daily_increase, avg(daily_increase) OVER w AS rolling_avg, count(*) OVER w AS reported_days
+FROM (SELECT uid, date, daily_increase FROM ({COUNTY_DAILY_INCREASE}))
+WINDOW w AS (PARTITION BY uid ORDER BY date_diff('day', DATE '1970-01-01', date)
+             RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
 STATE_DAILY_TOTALS = f"""
 SELECT state, date, count(uid) AS locations, CAST(sum(confirmed) AS BIGINT) AS confirmed,
        CAST(sum(deaths) AS BIGINT) AS deaths
@@ -467,6 +474,7 @@ BY_JOB: dict[str, str] = {
     "province_daily_increase": PROVINCE_DAILY_INCREASE,
     "county_daily_increase": COUNTY_DAILY_INCREASE,
     "state_daily_totals": STATE_DAILY_TOTALS,
+    "county_rolling_increase": COUNTY_ROLLING_INCREASE,
     "top_confirmed_counties": TOP_CONFIRMED_COUNTIES,
     "compare_sources": COMPARE_SOURCES,
     "source_discrepancies": SOURCE_DISCREPANCIES,
