@@ -8,7 +8,6 @@ finds each phrase's end in one pass over the document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrends.llm.tables import fold, table
-from casetrends.llm.text import slices, utf8
+from casetrends.llm.tables import fold, table, with_arrays
+from casetrends.llm.text import utf8
 
 #: Texts are parsed in stretches of this many bytes, side by side.
 STRETCH = 256
@@ -142,27 +141,18 @@ def identify(docs: DataFrame, known: dict[str, bytes], keep: list[Column | str],
     names = sorted(known)
     texts = tuple(known[x] for x in names)
     weights = np.log2([len(x) + 1 for x in texts])
-    kept = docs.select(*keep).dtypes
-    columns = [name for name, _ in kept] + ["lang_pred", "score"]
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                letters = pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False).to_numpy(
-                    zero_copy_only=False)
-                best, score = np.full(len(batch), -1), np.zeros(len(batch))
-                if names:
-                    cost = phrases(pc.utf8_lower(batch["text"]), texts) * weights
-                    best = np.where(letters, cost.argmin(axis=1), -1)
-                    two = np.partition(cost, 1, axis=1) if len(names) > 1 else np.c_[np.zeros(len(cost)), cost]
-                    score = np.where(letters, 1 - two[:, 0] / np.maximum(two[:, 1], 1e-9), 0.0)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch["kept"].flatten(), pa.array(np.array([*names, UNKNOWN], object)[best], pa.string()),
-                     pa.array(score)], columns)
-
-    fields = ", ".join(f"`{n}` {t}" for n, t in kept)
-    return rows.mapInArrow(parse, f"{fields}, lang_pred string, score double")
+
+    def parse(batch: pa.RecordBatch) -> list[pa.Array]:
+        letters = pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        best, score = np.full(len(batch), -1), np.zeros(len(batch))
+        if names:
+            cost = phrases(pc.utf8_lower(batch["text"]), texts) * weights
+            best = np.where(letters, cost.argmin(axis=1), -1)
+            two = np.partition(cost, 1, axis=1) if len(names) > 1 else np.c_[np.zeros(len(cost)), cost]
+            score = np.where(letters, 1 - two[:, 0] / np.maximum(two[:, 1], 1e-9), 0.0)
+        return [pa.array(np.array([*names, UNKNOWN], object)[best], pa.string()), pa.array(score)]
+
+    return with_arrays(docs, keep, {"text": text}, parse, "lang_pred string, score double", "text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrends.llm.text import slices
 from casetrends.session import work_dir
 
 
@@ -27,3 +30,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(key: str, folds: int) -> Column:
     """Number of the fold that a row belongs to: crc32 of its key as text, modulo ``folds``. A null key is in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(0))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """A small file written by Spark's driver to any storage the session can reach."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    out.write(bytearray(content))
+    out.close()
+
+
+def with_arrays(df: DataFrame, keep: list[Column | str], inputs: dict[str, Column | str],
+                function: Callable[[pa.RecordBatch], list[pa.Array]], added: str, sized_by: str | None = None) -> DataFrame:
+    """``keep`` columns of ``df`` with the ``added`` ones, which ``function`` makes from Arrow batches of ``inputs``.
+
+    Batches are cut so that their ``sized_by`` texts stay small, however long each text is.
+    """
+    kept = df.select(*keep).dtypes
+    schema = ", ".join([*(f"`{n}` {t}" for n, t in kept), added])
+    rows = df.select(F.struct(*keep).alias("kept"), *(
+        (F.col(c) if isinstance(c, str) else c).alias(n) for n, c in inputs.items()))
+
+    names = [*(n for n, _ in kept), *(x.split()[0] for x in added.split(","))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, sized_by) if sized_by else [whole]:
+                yield pa.RecordBatch.from_arrays([*batch["kept"].flatten(), *function(batch)], names)
+
+    return rows.mapInArrow(run, schema)
