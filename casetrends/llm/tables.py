@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casetrends.llm.text import slices
 from casetrends.session import work_dir
@@ -27,6 +28,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits that mark keys for ``among``: 16 MB in a join, however many keys there are.
+KEY_BITS = 1 << 26
+
+
+def among(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is in the first column of ``keys``, and perhaps a few others.
+
+    The keys' hashes are marked in a bitmap of fixed size that every task gets. So most
+    other rows are gone before a join has to move them.
+    """
+    bit = F.pmod(F.xxhash64(F.col(column)), F.lit(KEY_BITS))
+    marks = (keys.select(F.pmod(F.xxhash64(F.col(keys.columns[0])), F.lit(KEY_BITS)).alias("bit"))
+             .groupBy(F.floor(F.col("bit") / 64).alias("mark_word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 AS int)))").alias("mark_bits")))
+    return df.join(F.broadcast(marks), (F.floor(bit / 64) == marks["mark_word"])
+                   & (F.getbit(marks["mark_bits"], (bit % 64).cast("int")) == 1), "left_semi")
+
+
 def fold(key: str, folds: int) -> Column:
     """Number of the fold that a row belongs to: crc32 of its key as text, modulo ``folds``. A null key is in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(0))
@@ -51,7 +70,7 @@ def with_arrays(df: DataFrame, keep: list[Column | str], inputs: dict[str, Colum
     rows = df.select(F.struct(*keep).alias("kept"), *(
         (F.col(c) if isinstance(c, str) else c).alias(n) for n, c in inputs.items()))
 
-    names = [*(n for n, _ in kept), *(x.split()[0] for x in added.split(","))]
+    names = [*(n for n, _ in kept), *StructType.fromDDL(added).names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

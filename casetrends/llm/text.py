@@ -20,6 +20,8 @@ SPACES = b" \t\n\x0b\x0c\r"
 IS_SPACE = np.isin(np.arange(256), list(SPACES))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Everything but ASCII letters, digits and the bytes of other characters.
+IS_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: Hashing works through about this many bytes at a time.
 SLAB = 1 << 21
 BASE = 0x9E3779B97F4A7C15
@@ -48,10 +50,14 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 23) -> Iterator[
         start = end
 
 
-def words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the number of the first word of each row (and the total)."""
+def words(data: np.ndarray, rows: np.ndarray,
+          between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the number of the first word of each row (and the total).
+
+    ``between`` tells for each byte value whether it separates words.
+    """
     n = len(data)
-    space = IS_SPACE[data]
+    space = between[data]
     before, after = np.ones(n, bool), np.ones(n, bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     inner = rows[(rows > 0) & (rows < n)]
