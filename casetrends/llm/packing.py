@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.llm.tables import stored, table
-from casetrends.llm.text import encode, utf8
+from casetrends.llm.text import encode, parts, utf8
 
 LENGTH = 4096
 END = 1
@@ -36,7 +36,7 @@ def pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, end: int = EN
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             ids, rows = encode(vocabulary, *utf8(batch["text"]))
             ids, rows = np.insert(ids, rows[1:], end).astype("<u4"), rows + np.arange(len(rows))
             out = [(i, k, a - first, min(a + length, last) - a, zlib.crc32(ids[a:min(a + length, last)]))
@@ -144,13 +144,13 @@ def improve(bins: list[list[int]], sizes: np.ndarray, length: int = LENGTH, move
     return full + list(under.values())
 
 
-def pack(parts: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
-    """``parts`` with the ``sequence_id`` and ``offset`` of each piece; ``parts`` is read twice, so it should be stored.
+def pack(found: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
+    """``found`` with the ``sequence_id`` and ``offset`` of each piece; ``found`` is read twice, so it should be stored.
 
     Pieces are dealt by hash into groups of about ``group`` rows, which are packed on their own.
     """
-    groups = max(1, parts.count() // group)
-    names = parts.columns
+    groups = max(1, found.count() // group)
+    names = found.columns
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "key", "piece", "start"], ignore_index=True)
@@ -163,8 +163,8 @@ def pack(parts: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFram
         rows["offset"] = offset
         return rows[[*names, "sequence_id", "offset"]]
 
-    fields = ", ".join(f"`{n}` {t}" for n, t in parts.dtypes)
-    dealt = parts.withColumn("part", F.pmod(F.xxhash64("key", "piece", "ids_crc32"), F.lit(groups)))
+    fields = ", ".join(f"`{n}` {t}" for n, t in found.dtypes)
+    dealt = found.withColumn("part", F.pmod(F.xxhash64("key", "piece", "ids_crc32"), F.lit(groups)))
     return dealt.groupBy("part").applyInPandas(fill, f"{fields}, sequence_id long, offset long")
 
 

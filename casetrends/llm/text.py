@@ -39,7 +39,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[rows[0]:rows[-1]], rows - rows[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``size`` bytes of text each; a longer text is a run of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
     start = 0
@@ -50,6 +50,12 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 23) -> Iterator[
         start = end
 
 
+def parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """All batches in such runs, which bounds the memory that array operations on them take."""
+    for batch in batches:
+        yield from slices(batch, column)
+
+
 def words(data: np.ndarray, rows: np.ndarray,
           between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the number of the first word of each row (and the total).

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrends.llm.tables import table
-from casetrends.llm.text import encode, utf8
+from casetrends.llm.text import encode, parts, utf8
 from casetrends.session import work_dir
 
 MAX_BITS = 16
@@ -125,7 +125,7 @@ def id_counts(docs: DataFrame, vocabulary: str, end: int = END, text: str = "tex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             new = np.bincount(_ids(batch["text"], vocabulary, end)[0], minlength=len(total))
             new[:len(total)] += total
             total = new
@@ -154,7 +154,7 @@ def write_ids(docs: DataFrame, path: str, vocabulary: str, end: int = END, key:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = 0
-        for batch in batches:
+        for batch in parts(batches):
             ids, rows = _ids(batch["text"], vocabulary, end)
             payload, blocks = pack(ids, rows, lengths, codes)
             counts = np.append(0, np.cumsum([len(x) for x in blocks]))
@@ -179,7 +179,7 @@ def read_ids(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     _, symbol, bits = canonical(lengths)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, "bits"):
             n = batch["n_tokens"].to_numpy()
             ids = unpack(batch["bits"], batch["blocks"], n, symbol, bits).astype("<u4")
             ends = np.cumsum(n)
@@ -191,11 +191,11 @@ def read_ids(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     rows = spark.read.parquet(f"{path}/ids")
     kind = rows.schema["key"].dataType.simpleString()
     # One row for each file part: where its first id stands among all.
-    parts = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select(
+    shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select(
         "shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
     place = Window.partitionBy("shard").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
     return (rows.mapInArrow(decode, f"key {kind}, shard int, row long, n_tokens long, ids_crc32 long")
-            .withColumn("upto", F.sum("n_tokens").over(place)).join(parts, "shard")
+            .withColumn("upto", F.sum("n_tokens").over(place)).join(shards, "shard")
             .select(F.col("key").alias(key), (F.col("before") + F.col("upto") - F.col("n_tokens")).alias("start"),
                     "n_tokens", "ids_crc32"))
 
