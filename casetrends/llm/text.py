@@ -80,7 +80,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
@@ -124,10 +124,10 @@ def tokenizer(path: str):
 class Pieces:
     """Token ids of the text pieces met so far in this process, by their hash.
 
-    It starts anew beyond ``limit`` pieces, which bounds its memory to about 100 MB.
+    It starts anew beyond ``limit`` pieces, which bounds its memory to about 40 MB.
     """
 
-    def __init__(self, path: str, limit: int = 3_000_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         self.tokenizer, self.limit = tokenizer(path), limit
         #: What stands between pieces that are encoded in one go, and its last id, which no piece without it has.
         self.mark = self.tokenizer.encode(" \x01", add_special_tokens=False).ids
@@ -175,7 +175,7 @@ class Pieces:
         return at
 
 
-@lru_cache(2)
+@lru_cache(1)
 def pieces(path: str) -> Pieces:
     return Pieces(path)
 

@@ -91,14 +91,14 @@ def restore(word: str, costs: list[list[float]]) -> str:
 
 
 class Restorer:
-    """Disguised words of this process, each restored once; it starts anew beyond a million."""
+    """Disguised words of this process, each restored once; it starts anew beyond 100,000."""
 
     def __init__(self, costs: np.ndarray):
         self.costs, self.known = costs.tolist(), {}
 
     def __call__(self, word: bytes) -> bytes:
         if word not in self.known:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > 100_000:
                 self.known.clear()
             # A letter in excess of two is never spelling; long runs are cut down before the search.
             text = re.sub(r"(.)\1{2,}", r"\1\1", word.decode(errors="replace"))
@@ -106,7 +106,7 @@ class Restorer:
         return self.known[word]
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _restorer(costs: bytes) -> Restorer:
     return Restorer(np.frombuffer(costs).reshape(27, 27))
 
