@@ -10,7 +10,6 @@ performs before returning the written rows read back.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from casetrends.operators import aggregates, charts, cleaning, quality, ranking,
 from casetrends.plans import report
 from casetrends.plans.upsert import LatestRowTable, country_table, county_table, province_table
 from casetrends.session import work_dir
-from casetrends.sources import Catalog, schemas
+from casetrends.sources import Catalog, fs, schemas
 from casetrends.sources.csv import read_csv_output, write_csv
 from casetrends.sources.sinks import read_parquet, write_parquet
 
@@ -403,50 +402,40 @@ def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merged (upserted) tables
 
-def load_slices(rows: DataFrame, months: int = 6) -> list[tuple[int, F.Column]]:
-    """(batch id, filter) per non-empty slice of ``months`` calendar months of load time, oldest first.
+def load_slices(rows: DataFrame, months: int = 6) -> list[F.Column]:
+    """A filter for each slice of ``months`` calendar months of load time, oldest first.
 
     The filters are plain ranges on ``loaded_at``, so Parquet scans skip the
     row groups outside a slice. A NULL load time goes with the first slice.
-    The batch id identifies the slice's content (its start, row count and
-    last load time), so running the same rows again merges nothing, while a
-    slice that has gained rows since is merged again. Planning reads one
-    aggregate row per slice.
     """
     # Bounds as microseconds since the epoch: independent of the session time zone.
     lo, hi = rows.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
     if lo is None:
-        bounds: list[tuple[dt.datetime | None, F.Column]] = [(None, F.col("loaded_at").isNull())]
-    else:
-        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-        lo, hi = epoch + dt.timedelta(microseconds=lo), epoch + dt.timedelta(microseconds=hi)
-        start = dt.datetime(lo.year, lo.month - (lo.month - 1) % months, 1, tzinfo=dt.timezone.utc)
-        bounds = []
-        while start <= hi:
-            m = start.month - 1 + months
-            end = dt.datetime(start.year + m // 12, m % 12 + 1, 1, tzinfo=dt.timezone.utc)
-            cond = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
-            bounds.append((start, cond | F.col("loaded_at").isNull() if not bounds else cond))
-            start = end
-    index = None
-    for i, (_, cond) in enumerate(bounds):
-        index = F.when(cond, F.lit(i)) if index is None else index.when(cond, F.lit(i))
-    stats = {r["i"]: (r["n"], r["last"]) for r in rows.groupBy(index.alias("i")).agg(
-        F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("loaded_at")).alias("last")).collect()}
-    out = []
-    for i, (start, cond) in enumerate(bounds):
-        if i not in stats:
-            continue
-        n, last = stats[i]
-        digest = hashlib.sha1(f"{start.isoformat() if start else 'null'}|{n}|{last}".encode()).hexdigest()
-        out.append((int(digest[:15], 16), cond))
+        return [F.col("loaded_at").isNull()]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    lo, hi = epoch + dt.timedelta(microseconds=lo), epoch + dt.timedelta(microseconds=hi)
+    start = dt.datetime(lo.year, lo.month - (lo.month - 1) % months, 1, tzinfo=dt.timezone.utc)
+    out: list[F.Column] = []
+    while start <= hi:
+        m = start.month - 1 + months
+        end = dt.datetime(start.year + m // 12, m % 12 + 1, 1, tzinfo=dt.timezone.utc)
+        cond = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
+        out.append(cond if out else cond | F.col("loaded_at").isNull())
+        start = end
     return out
 
 
 def merge_in_load_slices(table: LatestRowTable, rows: DataFrame, months: int = 6) -> list[int]:
-    """Merge ``rows`` into ``table`` one load-time slice at a time, oldest first; returns the batch ids."""
+    """Merge ``rows`` into ``table``; returns the batch ids.
+
+    A first load into an empty table is one batch. Later loads merge one load-time slice
+    at a time, oldest first. Every call merges all its rows under new ids: merging rows
+    again changes nothing, and no two different loads can be taken for one another.
+    """
+    started = fs.exists(table.spark, f"{table.data_path}/_SUCCESS")
     ids = []
-    for batch_id, cond in load_slices(rows, months):
+    for cond in load_slices(rows, months) if started else [F.lit(True)]:
+        batch_id = uuid.uuid4().int >> 68
         table.merge(rows.where(cond), batch_id)
         table.release(batch_id)
         ids.append(batch_id)

@@ -150,7 +150,7 @@ def report_tables(province: DataFrame, daily_clean: DataFrame, key_counts: DataF
                                                 ["country", "deaths_per_100_cases"]),
         "region_totals": region,
         "region_stack": lambda: charts.stacked_bars(region()),
-        "daily_new_cases": lambda: world.select("date", "new_cases"),
+        "daily_new_cases": lambda: world.select("date", "new_cases").orderBy("date"),
         "death_growth": lambda: timeseries.growth_pct(world.select("date", "new_deaths"), ()),
         "monthly_totals": lambda: aggregates.monthly_totals(daily_clean),
         "top_per_region": top_region,

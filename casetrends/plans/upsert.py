@@ -27,6 +27,7 @@ set (``track_changes=False``) skip writing it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -88,6 +89,11 @@ class LatestRowTable:
             return self.spark.createDataFrame([], self._stored_schema())
         return self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
 
+    def stored_in(self, months: list[dt.date | None]) -> DataFrame:
+        """Stored rows of the given months (None: rows without a date); other partitions are not read."""
+        touched = F.col(PART).isin([m for m in months if m is not None])
+        return self.stored().where(touched | F.col(PART).isNull() if None in months else touched)
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self.stored().select(*self.columns)
@@ -120,9 +126,9 @@ class LatestRowTable:
             incoming.unpersist()
 
     def _stage_from(self, incoming: DataFrame, batch_id: int, stage: str) -> None:
-        months = incoming.select(F.col(PART).alias("_m")).distinct()
-        stored = self.stored()
-        current = stored.join(months, stored[PART].eqNullSafe(months["_m"]), "left_semi")
+        # The batch's months are a handful of values; as literals they prune the stored partitions.
+        months = [row[0] for row in incoming.select(PART).distinct().collect()]
+        current = self.stored_in(months)
 
         # One null-safe full join pairs each key's incoming and stored row; the
         # greater one is kept, and the pairs where the incoming row wins are the

@@ -23,6 +23,7 @@ the merged table itself, not a windowed in-memory store.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,22 @@ from casetrends.sources import Catalog, fs, schemas
 from casetrends.streaming.totals import DeltaTotals
 
 
+def stream_batch_id(batch: DataFrame, number: int) -> int:
+    """Id of a micro-batch among the batches of all streams that ever fed a table.
+
+    Batch numbers start at 0 again with every new checkpoint. The query's id is kept in the
+    checkpoint, so a retried batch has its old id and a new stream's batches have new ones.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query:
+        raise RuntimeError("a micro-batch without a query id")
+    return int(hashlib.sha1(f"{query}/{number}".encode()).hexdigest()[:15], 16)
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, number: handler(batch, stream_batch_id(batch, number))).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -172,12 +186,6 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------------ report refresh
 
-# Named report outputs that depend on the country reports; the others depend
-# only on the snapshots, the world series and the province and county tables.
-COUNTRY_OUTPUTS = ("duplicate_keys", "dedup_audit", "distinct_countries", "region_totals", "region_stack",
-                   "monthly_totals", "country_trend")
-
-
 def country_report_outputs(merged: DataFrame, trend_country: str = "USA") -> dict[str, Callable[[], DataFrame]]:
     """Tables derived from the merged country table alone (one cleaned row per country and date)."""
     def increases() -> DataFrame:
@@ -202,8 +210,8 @@ class ReportRefreshStream:
     The country-derived outputs are rewritten from the merged table after every
     load. The duplicate audits come from a key-count table kept per batch, since
     the merged table holds only the winning rows. When the folder of the other
-    inputs is given, the named outputs that depend only on them are written
-    once, so the output folder holds the whole report. Outputs go to
+    inputs is given, the outputs that depend on them are rewritten as well, so
+    the output folder always holds the whole report as of the last refresh. Outputs go to
     ``<root>/outputs/<name>/{csv,parquet}``. A batch's outputs are rewritten
     before its staging is released, so a run stopped in between redoes the
     refresh on restart.
@@ -227,9 +235,7 @@ class ReportRefreshStream:
             named = report_tables(cat.table("province_daily"), merged, self.key_counts.read(count_as="count"),
                                   clean_names(cat.table("country_latest")), clean_names(cat.table("country_stats")),
                                   cat.table("county_daily"), cat.table("global_daily"), self.trend_country)
-            for name, build in named.items():
-                if name in COUNTRY_OUTPUTS or not fs.exists(self.spark, f"{self.out_dir}/{name}/parquet/_SUCCESS"):
-                    outputs[name] = build
+            outputs.update(named)
         return outputs
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,9 +1,10 @@
 """Grouped totals kept current from change sets, one version per micro-batch.
 
 Each version is a complete, small table (one row per group) written to its own
-folder ``v=<batch_id>``; readers take the newest complete version. A batch
-whose version already exists is skipped, so a retried micro-batch never adds
-its changes twice. Versions older than the previous one are removed when this
+folder ``v=<version>-<batch id>``. Versions are counted on their own, since batch
+ids of different streams have no order; readers take the newest complete one. A
+batch that made one of the kept versions is skipped, so a retried micro-batch never
+adds its changes twice. Versions older than the previous one are removed when this
 process wrote them; versions left by earlier runs stay.
 
 Sums keep a count of non-NULL values next to them, so a group whose values are
@@ -35,29 +36,25 @@ class DeltaTotals:
             fields += [T.StructField(f"_sum_{m}", T.LongType()), T.StructField(f"_n_{m}", T.LongType())]
         self.schema = T.StructType(fields)
 
-    def _versions(self) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, self.path):
-            if name.startswith("v=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _version(self, v: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+    def _versions(self) -> list[tuple[int, str]]:
+        """(version, folder) of all complete versions, oldest first."""
+        names = [n for n in fs.list_names(self.spark, self.path) if n.startswith("v=")]
+        return sorted((int(n[2:].partition("-")[0]), f"{self.path}/{n}") for n in names
+                      if fs.exists(self.spark, f"{self.path}/{n}/_SUCCESS"))
 
     def current(self) -> DataFrame:
         versions = self._versions()
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self._version(versions[-1])
+        return self.spark.read.schema(self.schema).parquet(versions[-1][1])
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Add a change set (rows with ``sign`` ±1) as version ``batch_id``."""
+        """Add a change set (rows with ``sign`` ±1) as the next version."""
         versions = self._versions()
-        if batch_id in versions:
+        if any(folder.endswith(f"-{batch_id}") for _, folder in versions):
             return
-        previous = [v for v in versions if v < batch_id]
-        base = self._version(previous[-1]) if previous else self.spark.createDataFrame([], self.schema)
+        base = self.current()
+        path = f"{self.path}/v={versions[-1][0] + 1 if versions else 0}-{batch_id}"
         s = F.col(SIGN).cast("long")
         aggs = [F.sum(s).alias("_rows")]
         for m in self.measures:
@@ -67,10 +64,10 @@ class DeltaTotals:
         both = base.unionByName(delta.select(*self.schema.fieldNames()))
         summed = both.groupBy(*self.key_names).agg(
             *[F.sum(c).cast("long").alias(c) for c in self.schema.fieldNames() if c not in self.key_names])
-        fs.record_made(f"{self.path}/v={batch_id}")
-        summed.where(F.col("_rows") != 0).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        for v in previous[:-1]:
-            fs.delete_made(self.spark, f"{self.path}/v={v}")
+        fs.record_made(path)
+        summed.where(F.col("_rows") != 0).write.mode("overwrite").parquet(path)
+        for _, folder in versions[:-1]:
+            fs.delete_made(self.spark, folder)
 
     def read(self, count_as: str | None = None, prefix: str = "") -> DataFrame:
         """The current totals: keys, optional row count, and one sum per measure (NULL if none known)."""

@@ -90,24 +90,39 @@ def test_load_slices_cover_every_row_in_any_session_time_zone(spark, sf0001):
         for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
             spark.conf.set("spark.sql.session.timeZone", tz)
             slices = jobs.load_slices(src)
-            assert sum(src.where(cond).count() for _, cond in slices) == total
+            assert sum(src.where(cond).count() for cond in slices) == total
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_rerun_skips_same_rows_and_merges_grown_slices(spark, sf0001, tmp_path):
+def test_merging_again_changes_nothing_and_grown_loads_arrive(spark, sf0001, tmp_path):
     src = Catalog(spark, sf0001).table("country_daily")
-    table = country_table(spark, str(tmp_path / "t"))
-    first = jobs.merge_in_load_slices(table, src)
-    assert jobs.merge_in_load_slices(table, src) == first
-    assert table.loads().count() == len(first)
-    # Drop the latest load day, merge, then merge the full table: the grown slice merges again.
     last_day = src.agg(F.max("loaded_at")).first()[0]
-    older = src.where(F.col("loaded_at") < F.lit(last_day))
-    target = country_table(spark, str(tmp_path / "u"))
-    jobs.merge_in_load_slices(target, older)
-    jobs.merge_in_load_slices(target, src)
-    assert same(target.read(), reduce_country_daily(src))
+    table = country_table(spark, str(tmp_path / "t"))
+    jobs.merge_in_load_slices(table, src.where(F.col("loaded_at") < F.lit(last_day)))
+    jobs.merge_in_load_slices(table, src)
+    jobs.merge_in_load_slices(table, src)
+    assert same(table.read(), reduce_country_daily(src))
+
+
+def test_loads_of_equal_size_and_time_all_arrive(spark, sf0001, tmp_path):
+    # Loads are often stamped with one time per run; they must not be taken for each other.
+    src = Catalog(spark, sf0001).table("country_daily").withColumn("loaded_at", F.lit(dt.datetime(2021, 7, 1)))
+    days = [r.date for r in src.select("date").distinct().orderBy("date").limit(3).collect()]
+    table = country_table(spark, str(tmp_path / "t"))
+    for day in days:
+        jobs.merge_in_load_slices(table, src.where(F.col("date") == F.lit(day)).limit(2))
+    assert table.read().select("date").distinct().count() == 3
+
+
+def test_merge_reads_only_the_months_of_its_batch(spark, sf0001, tmp_path):
+    src = Catalog(spark, sf0001).table("country_daily")
+    table = country_table(spark, str(tmp_path / "t"))
+    table.merge(src, 1)
+    month = table.stored_in([dt.date(2021, 3, 1)])
+    assert {r.part_month for r in month.select("part_month").distinct().collect()} == {dt.date(2021, 3, 1)}
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan
 
 
 def test_staged_but_uncommitted_batch_commits_on_retry(spark, sf0001, tmp_path):
