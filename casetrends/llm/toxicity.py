@@ -30,7 +30,7 @@ LOOKALIKES = {
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 #: Cost of reading a symbol as a letter, of skipping one, and of skipping a repeated letter.
 #: Skipping a symbol that can stand for a letter costs more than any letter does.
-SWAP, SKIP, REPEAT = 0.5, 1.0, 3.0
+SWAP, SKIP, REPEAT = 0.5, 1.0, 3.5
 #: Lengths in bytes of the word beginnings that carry weights; the whole word does too.
 STEMS = (4, 5, 6, 7, 8)
 LETTER = np.isin(np.arange(256), [*range(97, 123), *range(128, 256)])
