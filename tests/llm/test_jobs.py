@@ -118,7 +118,7 @@ def test_scores(docs):
     # Training tokens: one, two and the end, twice each.
     assert (rows[0].n_tokens, rows[0].n_known, rows[3].n_known, rows[8].n_known, rows[8].train_tokens) == (1, 1, 3, 1, 6)
     assert abs(rows[0].base_score - math.log10(2.1 / 6.4)) < 1e-9
-    assert all(r.score < 0 for r in rows.values()) 
+    assert all(-math.inf < r.score <= 0 for r in rows.values()) 
 
 
 @pytest.mark.parametrize("job, statement, table", [
