@@ -38,14 +38,14 @@ def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the country table as header CSV part files, replacing old output, and read it back."""
-    out = out_dir or work_dir(spark, "sinks", "country_daily_csv")
+    out = out_dir or work_dir(spark, "sinks", "country_daily_csv", uuid.uuid4().hex)
     write_csv(_cat(spark, data_dir).table("country_daily"), out)
     return read_csv_output(spark, out, schemas.schema("country_daily"))
 
 
 def parquet_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the county table as Parquet part files, replacing old output, and read it back."""
-    out = out_dir or work_dir(spark, "sinks", "county_daily_parquet")
+    out = out_dir or work_dir(spark, "sinks", "county_daily_parquet", uuid.uuid4().hex)
     write_parquet(_cat(spark, data_dir).table("county_daily"), out)
     return read_parquet(spark, out, schemas.schema("county_daily"))
 
@@ -75,7 +75,7 @@ def distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_country_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned country-by-day table (aliased, stripped, one row per key) as Parquet."""
-    out = out_dir or work_dir(spark, "tables", "country_daily_clean")
+    out = out_dir or work_dir(spark, "tables", "country_daily_clean", uuid.uuid4().hex)
     write_parquet(cleaning.reduce_country_daily(_cat(spark, data_dir).table("country_daily")), out)
     return read_parquet(spark, out, schemas.schema("country_daily"))
 

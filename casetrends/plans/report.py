@@ -15,6 +15,7 @@ with its row count, read from the written Parquet files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -93,7 +94,7 @@ def run_etl(spark: SparkSession, catalog: Catalog, out_dir: str) -> DataFrame:
 
 def report_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the ETL over ``data_dir`` and return (output_name, row_count) of its four tables."""
-    out = out_dir or work_dir(spark, "reports", "etl")
+    out = out_dir or work_dir(spark, "reports", "etl", uuid.uuid4().hex)
     return run_etl(spark, Catalog(spark, data_dir), out)
 
 
@@ -176,7 +177,7 @@ def full_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Returns (output_name, row_count) for the named tables and the ETL's four.
     """
-    out = out_dir or work_dir(spark, "reports", "full")
+    out = out_dir or work_dir(spark, "reports", "full", uuid.uuid4().hex)
     cat = Catalog(spark, data_dir)
     # Clean names once; the cleaned daily table and its key counts are written
     # as tables, which every later output reads instead of recomputing them.

@@ -121,3 +121,13 @@ def test_raw_export_with_missing_or_extra_column_fails(spark, tmp_path):
     good = tmp_path / "good.csv"
     good.write_text(",".join(headers) + "\n" + ",".join(row) + "\n")
     assert read_csv_table(spark, str(good), "global_daily").first().n_countries == 1
+
+
+def test_a_second_run_leaves_the_first_result_readable(spark, sf0001, odd):
+    from casetrends.plans import jobs
+
+    for job in (jobs.clean_country_daily, jobs.csv_sink, jobs.parquet_sink):
+        first = job(spark, sf0001)
+        rows = first.count()
+        job(spark, odd)
+        assert first.count() == rows
