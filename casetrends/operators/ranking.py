@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.functions.dates import day_number
+from casetrends.operators.cleaning import latest_per_key
 
 
 def top_n(df: DataFrame, by: str, n: int = 10, columns: Sequence[str] | None = None,
@@ -90,9 +91,9 @@ def peak_per_key(df: DataFrame, key: str = "country", metric: str = "new_cases",
     return best.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def latest_per_group(df: DataFrame, key: str = "uid", date: str = "date") -> DataFrame:
-    """Per key, its row with the greatest non-NULL ``date`` (whole row; ties settled by the other columns)."""
-    rest = [c for c in df.columns if c not in (key, date)]
-    w = Window.partitionBy(key).orderBy(F.desc(date), *[F.desc_nulls_last(c) for c in rest])
-    return (df.where(F.col(date).isNotNull()).withColumn("_pick", F.row_number().over(w))
-            .where(F.col("_pick") == 1).drop("_pick"))
+def latest_per_group(df: DataFrame, key: str = "uid", date: str = "date", loaded: str = "loaded_at") -> DataFrame:
+    """Per key, the latest loaded row of its greatest non-NULL ``date`` (whole row; ties as in ``latest_per_key``).
+
+    Reports need no reduction per date first: one shuffle does both, and each task forwards one row per key.
+    """
+    return latest_per_key(df.where(F.col(date).isNotNull()), (key,), (date, loaded))

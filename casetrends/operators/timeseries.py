@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrends.functions.dates import month_start
+from casetrends.functions.dates import day_number, month_start
 
 FIRST = "_is_first"
 
@@ -126,9 +126,23 @@ def rolling_mean(df: DataFrame, keys: Sequence[str] = ("country",), value: str =
     of pulling in older rows; NULL values are left out of the mean, and a frame
     of only NULLs gives NULL. ``reported_days`` counts the rows in the frame.
     """
-    from casetrends.functions.dates import day_number
-
     w = (Window.partitionBy(*keys).orderBy(day_number(order))
          .rangeBetween(-(days - 1), Window.currentRow))
     return df.select(*df.columns, F.avg(value).over(w).alias(name),
                      F.count(F.lit(1)).over(w).alias("reported_days"))
+
+
+def mean_rise(df: DataFrame, keys: Sequence[str] = ("uid",), level: str = "confirmed", order: str = "date",
+              days: int = 7, name: str = "rolling_avg") -> DataFrame:
+    """Mean daily rise of a running total over each row's last ``days`` calendar days.
+
+    The rise counts from the earliest known total of the ``days`` days before the row and is
+    divided by the days since then (``days_covered``), so missing days do not inflate it. It is
+    NULL where the row's own total is unknown or none is known in the days before it.
+    """
+    day = day_number(order)
+    w = Window.partitionBy(*keys).orderBy(day).rangeBetween(-days, -1)
+    known = F.when(F.col(level).isNotNull(), F.struct(day.alias("day"), F.col(level).alias("level")))
+    covered = day - F.col("_from.day")
+    return df.withColumn("_from", F.min(known).over(w)).select(
+        *df.columns, ((F.col(level) - F.col("_from.level")) / covered).alias(name), covered.alias("days_covered"))

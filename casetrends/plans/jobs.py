@@ -281,9 +281,9 @@ def peak_days_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    reduced = _reduced_country_daily(spark, data_dir, "confirmed", "deaths", "recovered", "active")
-    latest = ranking.latest_per_group(reduced.drop("loaded_at"), "country", "date")
-    return latest.select("country", "date", "confirmed", "deaths", "recovered", "active")
+    levels = ("confirmed", "deaths", "recovered", "active")
+    rows = _cat(spark, data_dir).table("country_daily").select("country", "date", "loaded_at", *levels)
+    return ranking.latest_per_group(cleaning.clean_names(rows), "country").select("country", "date", "confirmed", "deaths", "recovered", "active")
 
 
 def snapshot_vs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,9 +362,9 @@ def county_daily_increase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_rolling_increase(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Per county location and date, the mean daily confirmed increase over the last ``days`` calendar days."""
-    inc = county_daily_increase(spark, data_dir).select("uid", "date", "daily_increase")
-    return timeseries.rolling_mean(inc, ("uid",), "daily_increase", days=days)
+    """Per county location and date, the mean daily rise in confirmed over the last ``days`` calendar days."""
+    levels = _reduced_county_daily(spark, data_dir, "confirmed").select("uid", "date", "confirmed")
+    return timeseries.mean_rise(levels, ("uid",), "confirmed", days=days)
 
 
 def state_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,9 +373,8 @@ def state_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_confirmed_counties(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    reduced = _reduced_county_daily(spark, data_dir, "county", "state", "confirmed")
-    latest = ranking.latest_per_group(reduced.drop("loaded_at"), "uid", "date")
-    return ranking.top_n(latest, "confirmed", n, ["uid", "county", "state", "date", "confirmed"],
+    rows = _cat(spark, data_dir).table("county_daily").select("uid", "date", "loaded_at", "county", "state", "confirmed")
+    return ranking.top_n(ranking.latest_per_group(rows, "uid"), "confirmed", n, ["uid", "county", "state", "date", "confirmed"],
                          tie_break=("uid",))
 
 

@@ -343,10 +343,11 @@ FROM ({_reduced_county(['confirmed', 'deaths'])}) WINDOW w AS (PARTITION BY uid
 """
 
 COUNTY_ROLLING_INCREASE = f"""
-SELECT uid, date, daily_increase, avg(daily_increase) OVER w AS rolling_avg, count(*) OVER w AS reported_days
-FROM (SELECT uid, date, daily_increase FROM ({COUNTY_DAILY_INCREASE}))
-WINDOW w AS (PARTITION BY uid ORDER BY date_diff('day', DATE '1970-01-01', date)
-             RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+SELECT uid, date, confirmed, (confirmed - arg_min(confirmed, day) OVER w) / (day - min(known_day) OVER w) AS rolling_avg,
+       day - min(known_day) OVER w AS days_covered
+FROM (SELECT *, date_diff('day', DATE '1970-01-01', date) AS day, CASE WHEN confirmed IS NOT NULL THEN day END AS known_day
+      FROM ({_reduced_county(['confirmed'])}))
+WINDOW w AS (PARTITION BY uid ORDER BY day RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING)
 """
 
 STATE_DAILY_TOTALS = f"""

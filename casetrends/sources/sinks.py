@@ -6,6 +6,7 @@ content, so writing twice leaves one copy.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,14 +25,17 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def write_table(df: DataFrame, path: str, formats: tuple[str, ...] = ("csv", "parquet")) -> None:
-    """Write one result table in each format, under ``<path>/<format>``."""
+    """Write one result table in each format, under ``<path>/<format>``; its rows are computed once."""
+    writers = {"csv": write_csv, "parquet": write_parquet}
     for fmt in formats:
-        if fmt == "csv":
-            write_csv(df, f"{path}/csv")
-        elif fmt == "parquet":
-            write_parquet(df, f"{path}/parquet")
-        else:
+        if fmt not in writers:
             raise ValueError(f"unsupported format {fmt!r}")
+    rows = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        for fmt in formats:
+            writers[fmt](rows, f"{path}/{fmt}")
+    finally:
+        rows.unpersist()
 
 
 __all__ = ["read_csv_output", "read_parquet", "write_csv", "write_parquet", "write_table"]

@@ -33,6 +33,11 @@ def test_no_python_evaluation(spark, sf0001, name):
         assert node not in p
 
 
+@pytest.mark.parametrize("name", ["top_confirmed_counties", "snapshot_from_daily"])
+def test_latest_rows_take_one_shuffle(spark, sf0001, name):
+    assert plan(getattr(jobs, name)(spark, sf0001)).count("Exchange hashpartitioning") == 1
+
+
 def test_top_k_does_not_sort_everything(spark, sf0001):
     assert "TakeOrderedAndProject" in plan(jobs.top_confirmed(spark, sf0001))
     assert "TakeOrderedAndProject" in plan(jobs.top_confirmed_counties(spark, sf0001))

@@ -252,6 +252,22 @@ def test_rolling_mean_uses_calendar_days(spark):
     assert got == [(2.0, 1), (3.0, 2), (None, 1), (10.0, 2)]
 
 
+def test_mean_rise_spreads_gaps_over_their_days(spark):
+    levels = {1: 10, 2: 20, 6: 60, 7: None, 8: 50, 20: 100}
+    df = spark.createDataFrame([(1, D(2020, 1, d), v) for d, v in levels.items()], "uid long, date date, confirmed long")
+    got = [(r.rolling_avg, r.days_covered) for r in timeseries.mean_rise(df).orderBy("date").collect()]
+    assert got == [(None, None), (10.0, 1), (10.0, 5), (None, 6), (40 / 7, 7), (None, None)]
+
+
+def test_latest_per_group_takes_the_last_load_of_the_last_date(spark):
+    first, second = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    df = spark.createDataFrame(
+        [("A", D(2020, 1, 1), 9, second), ("A", D(2020, 1, 2), 5, first), ("A", D(2020, 1, 2), 4, second),
+         ("A", None, 7, second), ("B", None, 1, first)], "country string, date date, confirmed long, loaded_at timestamp")
+    got = ranking.latest_per_group(df, "country").select("country", "date", "confirmed").collect()
+    assert [tuple(r) for r in got] == [("A", D(2020, 1, 2), 4)]
+
+
 def test_cluster_conf_scales_partitions():
     from casetrends.session import cluster_conf
     small = cluster_conf(10 * 1024**2)
