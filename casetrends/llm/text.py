@@ -131,6 +131,9 @@ class Pieces:
         self.tokenizer, self.limit = tokenizer(path), limit
         #: What stands between pieces that are encoded in one go, and its last id, which no piece without it has.
         self.mark = self.tokenizer.encode(" \x01", add_special_tokens=False).ids
+        #: Bytes of each token, if tokens spell out the text as it is. They tell where pieces end without any mark.
+        self.widths = None if self.tokenizer.normalizer else np.array(
+            [len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.clear()
 
     def clear(self) -> None:
@@ -139,9 +142,13 @@ class Pieces:
 
     def _joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their number for pieces that begin with one space and end in a word."""
-        runs = [" \x01".join(pieces[i:i + 500]) + " \x01" for i in range(0, len(pieces), 500)]
+        mark = " \x01" if self.widths is None else ""
+        runs = [mark.join(pieces[i:i + 500]) + mark for i in range(0, len(pieces), 500)]
         ids = np.concatenate([np.empty(0, np.int32), *(
             np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False))])
+        if self.widths is not None:
+            ends = np.cumsum([len(x.encode()) for x in pieces], dtype=np.int64)
+            return ids, np.diff(np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1, prepend=0)
         last = np.flatnonzero(ids == self.mark[-1])
         keep = np.ones(len(ids), bool)
         for k in range(len(self.mark)):

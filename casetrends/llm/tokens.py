@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetrends.llm.tables import table
-from casetrends.llm.text import encode, parts, utf8
+from casetrends.llm.tables import stored, table
+from casetrends.llm.text import encode, parts, tokenizer, utf8
 from casetrends.session import work_dir
 
 MAX_BITS = 16
@@ -92,10 +93,10 @@ def pack(ids: np.ndarray, rows: np.ndarray, lengths: np.ndarray, codes: np.ndarr
 
 def unpack(payload: pa.Array, blocks: pa.Array, n_ids: np.ndarray, symbol: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """The ids of all rows in one array, in order."""
-    data = b"".join(payload.to_pylist()) + bytes(8)
+    data = b"".join([*payload.to_pylist(), bytes(8)])
     words = np.frombuffer(data, ">u4").astype(np.uint64)
     pairs = (words[:-1] << np.uint64(32)) | words[1:]
-    sizes = np.array([len(x) for x in payload.to_pylist()], np.int64)
+    sizes = pc.binary_length(payload).to_numpy().astype(np.int64)
     n_blocks = -(-n_ids // BLOCK)
     owner = np.repeat(np.arange(len(n_ids)), n_blocks)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(n_blocks) - n_blocks, n_blocks)
@@ -114,26 +115,46 @@ def unpack(payload: pa.Array, blocks: pa.Array, n_ids: np.ndarray, symbol: np.nd
     return out
 
 
-def _ids(column: pa.Array, vocabulary: str, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each row with the end id behind them."""
-    ids, rows = encode(vocabulary, *utf8(column))
-    return np.insert(ids, rows[1:], end), rows + np.arange(len(rows))
+def id_type(vocabulary: str, end: int) -> np.dtype:
+    """The smallest little-endian integers that hold all ids: of two bytes for up to 65,536 of them."""
+    return np.dtype("<u2" if max(tokenizer(vocabulary).get_vocab_size() - 1, end) < 1 << 16 else "<u4")
 
 
-def id_counts(docs: DataFrame, vocabulary: str, end: int = END, text: str = "text") -> np.ndarray:
-    """How often each id occurs in the whole corpus; each task sends one row per id."""
+def token_ids(docs: DataFrame, vocabulary: str, end: int = END, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and the ``ids`` of each text as integers of ``id_type``, with the end id behind them."""
+    width = id_type(vocabulary, end)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches):
+            ids, rows = encode(vocabulary, *utf8(batch["text"]))
+            data, rows = np.insert(ids, rows[1:], end).astype(width), rows + np.arange(len(rows))
+            column = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(batch), [None, pa.py_buffer(width.itemsize * rows), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch["key"], column.cast(pa.binary())], ["key", "ids"])
+
+    kind = docs.select(key).schema[0].dataType.simpleString()
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"key {kind}, ids binary")
+
+
+def _ids(column: pa.Array, width: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all rows in one array, and where each row starts in it."""
+    sizes = pc.binary_length(column).to_numpy() // width.itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), width), np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def id_counts(tokenized: DataFrame, width: np.dtype) -> np.ndarray:
+    """How often each id occurs in all ``ids``; each task sends one row per id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in parts(batches):
-            new = np.bincount(_ids(batch["text"], vocabulary, end)[0], minlength=len(total))
+        for batch in parts(batches, "ids"):
+            new = np.bincount(_ids(batch["ids"], width)[0], minlength=len(total))
             new[:len(total)] += total
             total = new
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    found = (docs.select(F.col(text).alias("text")).mapInArrow(count, "id long, n long")
-             .groupBy("id").agg(F.sum("n").alias("n")).toArrow())
+    found = tokenized.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(max(found["id"].to_pylist(), default=0) + 1, np.int64)
     out[found["id"].to_numpy()] = found["n"].to_numpy()
     return out
@@ -145,29 +166,31 @@ def write_ids(docs: DataFrame, path: str, vocabulary: str, end: int = END, key:
     ``path/ids`` holds a row for each document: its ``key``, its place (``shard``, ``row``), ``n_tokens``,
     the ``blocks``' first bits and the ``bits``. ``path/code`` holds the length of each id's code, which
     is all that decoding needs. A null text is empty: it has only the end id.
+
+    Texts are tokenized once, and their ids are moved into order rather than the longer texts.
     """
-    lengths = code_lengths(id_counts(docs, vocabulary, end, text))
+    width = id_type(vocabulary, end)
+    tokenized = stored(token_ids(docs, vocabulary, end, key, text), "token-ids", compression="zstd")
+    lengths = code_lengths(id_counts(tokenized, width))
     docs.sparkSession.createDataFrame(
         [(i, n) for i, n in enumerate(lengths.tolist()) if n], "id int, length int").coalesce(1).write.parquet(f"{path}/code")
     codes, _, _ = canonical(lengths)
-    kind = docs.select(key).schema[0].dataType.simpleString()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = 0
-        for batch in parts(batches):
-            ids, rows = _ids(batch["text"], vocabulary, end)
+        for batch in parts(batches, "ids"):
+            ids, rows = _ids(batch["ids"], width)
             payload, blocks = pack(ids, rows, lengths, codes)
             counts = np.append(0, np.cumsum([len(x) for x in blocks]))
-            flat = np.concatenate([np.empty(0, np.int64), *blocks])
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], batch["shard"], pa.array(np.arange(row, row + len(batch))), pa.array(np.diff(rows)),
-                 pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(flat)), pa.array(payload, pa.binary())],
+                 pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(np.concatenate(blocks))),
+                 pa.array(payload, pa.binary())],
                 ["key", "shard", "row", "n_tokens", "blocks", "bits"])
             row += len(batch)
 
-    (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-     .repartitionByRange("key").sortWithinPartitions("key").withColumn("shard", F.spark_partition_id())
-     .mapInArrow(code, f"key {kind}, shard int, row long, n_tokens long, blocks array<long>, bits binary")
+    (tokenized.repartitionByRange("key").sortWithinPartitions("key").withColumn("shard", F.spark_partition_id())
+     .mapInArrow(code, f"key {tokenized.dtypes[0][1]}, shard int, row long, n_tokens long, blocks array<long>, bits binary")
      .write.parquet(f"{path}/ids"))
 
 
