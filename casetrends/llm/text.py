@@ -217,3 +217,20 @@ def encode(path: str, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, n
     stops = np.cumsum(counts)
     source = np.arange(int(stops[-1])) + np.repeat(known.begin[at][piece] - (stops - counts), counts)
     return known.ids[source], np.append(0, stops)[np.searchsorted(starts, rows)]
+
+
+def id_type(vocabulary: str, end: int) -> np.dtype:
+    """The smallest little-endian integers that hold all ids: of two bytes for up to 65,536 of them."""
+    return np.dtype("<u2" if max(tokenizer(vocabulary).get_vocab_size() - 1, end) < 1 << 16 else "<u4")
+
+
+def id_column(ids: np.ndarray, rows: np.ndarray, width: np.dtype) -> pa.Array:
+    """A binary value for each row that holds its ids as integers of type ``width``."""
+    buffers = [None, pa.py_buffer(width.itemsize * rows.astype(np.int64)), pa.py_buffer(ids.astype(width))]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows) - 1, buffers).cast(pa.binary())
+
+
+def ids_of(column: pa.Array, width: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows of such a column in one array, and where each row starts in it."""
+    sizes = pc.binary_length(column).to_numpy() // width.itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), width).astype(np.int32), np.append(0, np.cumsum(sizes, dtype=np.int64))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrends.llm.tables import stored, table
-from casetrends.llm.text import encode, parts, tokenizer, utf8
+from casetrends.llm.text import encode, id_column, id_type, ids_of, parts, utf8
 from casetrends.session import work_dir
 
 MAX_BITS = 16
@@ -115,11 +115,6 @@ def unpack(payload: pa.Array, blocks: pa.Array, n_ids: np.ndarray, symbol: np.nd
     return out
 
 
-def id_type(vocabulary: str, end: int) -> np.dtype:
-    """The smallest little-endian integers that hold all ids: of two bytes for up to 65,536 of them."""
-    return np.dtype("<u2" if max(tokenizer(vocabulary).get_vocab_size() - 1, end) < 1 << 16 else "<u4")
-
-
 def token_ids(docs: DataFrame, vocabulary: str, end: int = END, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and the ``ids`` of each text as integers of ``id_type``, with the end id behind them."""
     width = id_type(vocabulary, end)
@@ -127,28 +122,20 @@ def token_ids(docs: DataFrame, vocabulary: str, end: int = END, key: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             ids, rows = encode(vocabulary, *utf8(batch["text"]))
-            data, rows = np.insert(ids, rows[1:], end).astype(width), rows + np.arange(len(rows))
-            column = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(batch), [None, pa.py_buffer(width.itemsize * rows), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([batch["key"], column.cast(pa.binary())], ["key", "ids"])
+            column = id_column(np.insert(ids, rows[1:], end), rows + np.arange(len(rows)), width)
+            yield pa.RecordBatch.from_arrays([batch["key"], column], ["key", "ids"])
 
     kind = docs.select(key).schema[0].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"key {kind}, ids binary")
 
 
-def _ids(column: pa.Array, width: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all rows in one array, and where each row starts in it."""
-    sizes = pc.binary_length(column).to_numpy() // width.itemsize
-    return np.frombuffer(b"".join(column.to_pylist()), width), np.append(0, np.cumsum(sizes, dtype=np.int64))
-
-
 def id_counts(tokenized: DataFrame, width: np.dtype) -> np.ndarray:
     """How often each id occurs in all ``ids``; each task sends one row per id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in parts(batches, "ids"):
-            new = np.bincount(_ids(batch["ids"], width)[0], minlength=len(total))
+            new = np.bincount(ids_of(batch["ids"], width)[0], minlength=len(total))
             new[:len(total)] += total
             total = new
         used = np.flatnonzero(total)
@@ -179,7 +166,7 @@ def write_ids(docs: DataFrame, path: str, vocabulary: str, end: int = END, key:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = 0
         for batch in parts(batches, "ids"):
-            ids, rows = _ids(batch["ids"], width)
+            ids, rows = ids_of(batch["ids"], width)
             payload, blocks = pack(ids, rows, lengths, codes)
             counts = np.append(0, np.cumsum([len(x) for x in blocks]))
             yield pa.RecordBatch.from_arrays(

@@ -114,7 +114,7 @@ def test_held_out_rows_are_predicted_well(spark):
 
 def test_scores(docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    rows = {r.doc_id: r for r in scoring.scored(docs, docs.where("doc_id IN (3, 4)"), vocabulary, ["doc_id"]).collect()}
+    rows = {r.doc_id: r for r in scoring.scored(docs, F.col("doc_id").isin(3, 4), vocabulary, ["doc_id"]).collect()}
     # Training tokens: one, two and the end, twice each.
     assert (rows[0].n_tokens, rows[0].n_known, rows[3].n_known, rows[8].n_known, rows[8].train_tokens) == (1, 1, 3, 1, 6)
     assert abs(rows[0].base_score - math.log10(2.1 / 6.4)) < 1e-9
