@@ -9,7 +9,7 @@ with a benchmark item is then compared with it by exact edit distance.
 
 from __future__ import annotations
 
-from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ SAMPLES = [(0, 1, 2, 3), (0, 2, 3, 5), (0, 2, 4, 6), (0, 3, 5, 8), (0, 3, 6, 9),
            (0, 3, 7, 11), (0, 4, 8, 12)]
 #: Places in an item at which windows may begin.
 ANCHORS = 8
+#: About as many items are searched at once, which bounds the memory that a task needs for them.
 MAX_ITEMS = 100_000
 
 
@@ -56,40 +57,40 @@ class Items:
     """Benchmark items with the keys of their windows."""
 
     def __init__(self, texts: list[str]):
-        hashes, first = hashed_words(pa.array(texts, pa.string()))
-        self.words = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
-        common = Counter(hashes.tolist())
-        keys, items, places, anchors = [[] for _ in SAMPLES], [[] for _ in SAMPLES], [[] for _ in SAMPLES], set()
-        for i, own in enumerate(self.words):
-            # Of each stretch of the item, the rarest word is where a window begins.
-            for part in np.array_split(np.arange(max(0, len(own) - 3)), ANCHORS):
-                if not len(part):
-                    continue
-                place = min(part.tolist(), key=lambda p: common[int(own[p])])
-                for r in range(len(SAMPLES)):
-                    key, sampled = walk(np.append(own, np.uint64(0)), np.array([place]), r)
-                    seen = {int(at[0]) for at in sampled}
-                    # A walk that stood still between samples says too little.
-                    if max(seen) < len(own) and len(seen) == len(sampled):
-                        keys[r].append(key[0])
-                        items[r].append(i)
-                        places[r].append(place)
-                        anchors.add(int(own[place]) >> 44)
+        #: Hashes of all items' words, and the number of each item's first word.
+        self.words, self.first = hashed_words(pa.array(texts, pa.string()))
+        sizes = np.diff(self.first)
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        place = np.arange(len(self.words)) - self.first[owner]
+        _, which, common = np.unique(self.words, return_inverse=True, return_counts=True)
+        # Of each stretch of an item, the rarest word is where a window begins.
+        spots = np.flatnonzero(place < sizes[owner] - 3)
+        stretch = owner[spots] * ANCHORS + place[spots] * ANCHORS // (sizes[owner[spots]] - 3)
+        order = np.lexsort((common[which[spots]], stretch))
+        begins = spots[order][np.diff(stretch[order], prepend=-1) > 0]
         self.anchors = np.zeros(1 << 20, bool)
-        self.anchors[list(anchors)] = True
         self.tables = []
-        for k, i, p in zip(keys, items, places):
-            order = np.argsort(np.array(k, np.uint64))
-            present = np.zeros(1 << 20, bool)
-            present[np.array(k, np.uint64) >> np.uint64(44)] = True
-            self.tables.append((present, np.array(k, np.uint64)[order], np.array(i, np.int64)[order], np.array(p, np.int64)[order]))
-        #: For each item and word, the places where it stands, as bits.
-        self.masks = []
-        for own in self.words:
-            mask: dict[int, int] = {}
-            for p, word in enumerate(own.tolist()):
-                mask[word] = mask.get(word, 0) | 1 << p
-            self.masks.append(mask)
+        for r in range(len(SAMPLES)):
+            key, sampled = walk(np.append(self.words, np.uint64(0)), begins, r)
+            # A walk that stood still between samples says too little.
+            good = (np.diff(sampled, axis=0) > 0).all(axis=0) & (sampled[-1] < self.first[owner[begins] + 1])
+            self._add(key[good], owner[begins[good]], place[begins[good]])
+
+    def _add(self, keys: np.ndarray, items: np.ndarray, places: np.ndarray) -> None:
+        """Adds a table of keys, with the item and the place in it that each belongs to."""
+        self.anchors[self.words[self.first[items] + places] >> np.uint64(44)] = True
+        order = np.argsort(keys)
+        shift = np.uint64(64 - max(20, (8 * len(keys)).bit_length()))
+        present = np.zeros(1 << 64 - int(shift), bool)
+        present[keys >> shift] = True
+        self.tables.append((shift, present, keys[order], items[order].astype(np.int32), places[order].astype(np.int32)))
+
+    def mask(self, item: int) -> dict[int, int]:
+        """For each word of an item, the places where it stands, as bits."""
+        out: dict[int, int] = {}
+        for p, word in enumerate(self.words[self.first[item]:self.first[item + 1]].tolist()):
+            out[word] = out.get(word, 0) | 1 << p
+        return out
 
 
 def edits(mask: dict[int, int], n: int, text: list[int]) -> tuple[int, int]:
@@ -119,46 +120,40 @@ def find(column: pa.Array, items: Items, share: float = EDITS) -> list[list[tupl
     starts = np.flatnonzero(items.anchors[hashes >> np.uint64(44)])
     found = [np.empty((0, 2), np.int64)]
     padded = np.append(hashes, np.uint64(0))
-    for repeat, (present, keys, item, place) in enumerate(items.tables):
+    for repeat, (shift, present, keys, item, place) in enumerate(items.tables):
         if not len(keys) or not len(starts):
             continue
         key, _ = walk(padded, starts, repeat)
-        maybe = np.flatnonzero(present[key >> np.uint64(44)])
+        maybe = np.flatnonzero(present[key >> shift])
         low, high = np.searchsorted(keys, key[maybe]), np.searchsorted(keys, key[maybe], "right")
         n = high - low
         entry = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
         found.append(np.c_[item[entry], np.repeat(starts[maybe], n) - place[entry]])
     done: dict[tuple[int, int], int] = {}
+    sizes, masked, mask = np.diff(items.first), -1, {}
     for i, begin in np.unique(np.concatenate(found), axis=0).tolist():
-        size = len(items.words[i])
+        if i != masked:
+            masked, mask = i, items.mask(i)
+        size = int(sizes[i])
         slack = int(share * size) + 1
         middle = min(max(begin + size // 2, 0), len(hashes) - 1)
         for row in {int(np.searchsorted(first, x, "right")) - 1 for x in (max(begin, 0), middle)}:
             a, b = max(begin - slack, int(first[row])), min(begin + size + slack, int(first[row + 1]))
             if begin < done.get((row, i), -1) or b - a < size - slack:
                 continue
-            distance, end = edits(items.masks[i], size, hashes[a:b].tolist())
+            distance, end = edits(mask, size, hashes[a:b].tolist())
             if distance <= share * size:
                 out[row].append((i, a + end - int(first[row]), distance))
                 done[row, i] = a + end - slack
     return out
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[Column | str], text: str = "text") -> DataFrame:
-    """``keep`` columns of each row and ``leaks``: the benchmark items found in its text.
-
-    An item is found where a part of the text is at most a fifth of the item's words away from it
-    (words inserted, left out or replaced; case and punctuation do not count). Each leak has the
-    ``item_id``, the number ``ends`` of the word behind it and its ``edits``. A null or empty text has
-    none. Items that are null or have fewer than four words are never found.
-    """
-    # Each task needs all items, so their number is bounded; a larger benchmark is searched in parts.
-    rows = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct().limit(MAX_ITEMS + 1).collect()
-    if len(rows) > MAX_ITEMS:
-        raise ValueError(f"search at most {MAX_ITEMS} benchmark items at once")
+def _searched(docs: DataFrame, items: DataFrame, keep: list[Column | str], text: str) -> DataFrame:
+    """``keep`` columns of each row and the ``leaks`` of ``items``, all of which every task gets."""
+    rows = items.collect()
     ids = [row.item_id for row in rows]
     sent = docs.sparkSession.sparkContext.broadcast(Items([row.text for row in rows]))
-    kind = benchmark.schema["item_id"].dataType.simpleString()
+    kind = items.schema["item_id"].dataType.simpleString()
 
     def search(batch: pa.RecordBatch) -> list[pa.Array]:
         found = [[{"item_id": ids[i], "ends": end, "edits": n} for i, end, n in own] for own in find(batch["text"], sent.value)]
@@ -169,6 +164,31 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[Column | str],
                        f"leaks array<struct<item_id:{kind},ends:bigint,edits:bigint>>", "text")
 
 
+def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[Column | str], text: str = "text") -> DataFrame:
+    """``keep`` columns of each row and ``leaks``: the benchmark items found in its text.
+
+    An item is found where a part of the text is at most a fifth of the item's words away from it
+    (words inserted, left out or replaced; case and punctuation do not count). Each leak has the
+    ``item_id``, the number ``ends`` of the word behind it and its ``edits``. A null or empty text has
+    none. Items that are null or have fewer than four words are never found.
+
+    A benchmark of more than ``MAX_ITEMS`` items is searched in parts, each in a pass over the texts.
+    """
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
+    n = -(-items.count() // MAX_ITEMS)
+    if n < 2:
+        return _searched(docs, items, keep, text)
+    # Leaks depend on the text alone, so its digest brings those of all parts together.
+    digest = F.sha2(F.col(text), 256).alias("leaks_digest")
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
+    found = reduce(DataFrame.unionAll, (
+        _searched(docs, items.where(part == k), [digest], text).select("leaks_digest", F.explode("leaks").alias("leak"))
+        for k in range(n))).groupBy("leaks_digest").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    rows = docs.select(*keep, digest)
+    return rows.join(found, "leaks_digest", "left").select(
+        *rows.columns[:-1], F.coalesce("leaks", F.array().cast(found.schema["leaks"].dataType)).alias("leaks"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place where a document holds a benchmark item: ``doc_id``, ``item_id``, ``ends``, ``edits``."""
     found = with_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), ["doc_id"])

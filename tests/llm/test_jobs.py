@@ -101,6 +101,20 @@ def test_leaks_and_languages(docs):
     assert {r.lang_pred for r in language.identify(docs, {}, ["doc_id"]).collect()} == {"und"}
 
 
+def test_large_benchmarks_are_searched_in_parts(docs, monkeypatch):
+    benchmark = docs.sparkSession.createDataFrame(
+        [(k, run_of(k, 20)) for k in range(12)] + [(12, run_of(2, 30))], "item_id long, text string")
+
+    def found():
+        rows = leaks.with_leaks(docs, benchmark, ["doc_id", F.col("text").alias("kept")]).collect()
+        return {r.doc_id: (r.kept, sorted(set(map(tuple, r.leaks)))) for r in rows}
+
+    at_once = found()
+    assert {i for i, _, _ in at_once[8][1]} >= {2, 12} and len(at_once) == len(TEXTS)
+    monkeypatch.setattr(leaks, "MAX_ITEMS", 3)
+    assert found() == at_once
+
+
 def test_held_out_rows_are_predicted_well(spark):
     folder = data_dir("sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
