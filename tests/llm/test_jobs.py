@@ -135,6 +135,16 @@ def test_scores(docs):
     assert all(-math.inf < r.score <= 0 for r in rows.values()) 
 
 
+def test_scores_learn_from_the_ends_of_long_texts(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # The pattern stands only behind the first 4,000 characters.
+    pattern = "red green blue red blue green " * 10
+    docs = spark.createDataFrame([(0, run_of(1, 600) + " " + pattern * 20), (1, pattern)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in scoring.scored(docs, F.col("doc_id") == 0, vocabulary, ["doc_id"]).collect()}
+    guess = -math.log10(tokenizer(vocabulary).get_vocab_size())
+    assert rows[1].score / rows[1].n_tokens > guess
+
+
 @pytest.mark.parametrize("job, statement, table", [
     (exact.exact_duplicates, exact.EXACT_DUPLICATES_SQL, "documents"), (urls.page_verdicts, urls.PAGE_VERDICTS_SQL, "pages")])
 def test_jobs_equal_their_statements(spark, odd, job, statement, table):
