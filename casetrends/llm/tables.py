@@ -32,18 +32,19 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
 KEY_BITS = 1 << 26
 
 
-def among(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def among(df: DataFrame, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows whose ``column`` is in the first column of ``keys``, and perhaps a few others.
 
     The keys' hashes are marked in a bitmap of fixed size that every task gets. So most
-    other rows are gone before a join has to move them.
+    other rows are gone before a join has to move them. With ``how="left_anti"`` exactly
+    those other rows are returned.
     """
     bit = F.pmod(F.xxhash64(F.col(column)), F.lit(KEY_BITS))
     marks = (keys.select(F.pmod(F.xxhash64(F.col(keys.columns[0])), F.lit(KEY_BITS)).alias("bit"))
              .groupBy(F.floor(F.col("bit") / 64).alias("mark_word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 AS int)))").alias("mark_bits")))
     return df.join(F.broadcast(marks), (F.floor(bit / 64) == marks["mark_word"])
-                   & (F.getbit(marks["mark_bits"], (bit % 64).cast("int")) == 1), "left_semi")
+                   & (F.getbit(marks["mark_bits"], (bit % 64).cast("int")) == 1), how)
 
 
 def fold(key: str, folds: int) -> Column:
