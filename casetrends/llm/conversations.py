@@ -292,17 +292,17 @@ def _join(batches: Iterator[pa.RecordBatch], texts: bool) -> Iterator[pa.RecordB
 
 def _repaired(conversations: DataFrame, texts: bool, page_turns: int) -> DataFrame:
     role, text = (F.coalesce(F.col(c), F.lit(" ")) for c in ("role", "text"))
+    rows = conversations.select(F.col("conv_id").alias("id"), F.col("turn").cast("long").alias("turn"), role.alias("role"),
+                                text.alias("text"))
+    same, place = F.xxhash64("role", "text"), F.struct(F.col("turn").isNotNull().alias("known"), "turn")
+    repeated = (rows.groupBy(F.col("id").alias("first_id"), same.alias("first_same"))
+                .agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last"))
     # Copies of a turn move as one row with their number, so any number of them is no burden.
-    turns = conversations.select(F.col("conv_id").alias("id"), F.col("turn").cast("long").alias("turn"), role.alias("role"),
-                                 text.alias("text")).groupBy("id", "turn", "role", "text").agg(F.count("*").alias("copies"))
-    turns = turns.withColumn("same", F.xxhash64("role", "text")).withColumn(
-        "place", F.struct(F.col("turn").isNotNull().alias("known"), "turn"))
-    repeated = (turns.groupBy(F.col("id").alias("first_id"), F.col("same").alias("first_same"))
-                .agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    turns = rows.groupBy("id", "turn", "role", "text").agg(F.count("*").alias("copies"))
     stripped = F.rtrim(F.col("text"), F.lit(ASCII_WHITESPACE))
-    marked = (turns.join(repeated, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("same") == F.col("first_same")), "left")
+    marked = (turns.join(repeated, F.col("id").eqNullSafe(F.col("first_id")) & (same == F.col("first_same")), "left")
               .select("id", "turn", "role", "text", "copies",
-                      F.coalesce(F.col("place") > F.col("first"), F.lit(False)).alias("again"),
+                      F.coalesce(place > F.col("first"), F.lit(False)).alias("again"),
                       (stripped == "").alias("blank"), (~F.right(stripped, F.lit(1)).isin(".", "!", "?")).alias("cut")))
     # The start of the text lets a range end between turns of one number.
     ordered = (marked.repartitionByRange("id", "turn", "role", F.substring("text", 1, 32))
