@@ -15,7 +15,7 @@ from casetrends.sources import schemas
 _WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 
-def _clean(col: str = "country") -> str:
+def cleaned_name(col: str = "country") -> str:
     return (f"trim(CASE {col} WHEN 'US' THEN 'USA' WHEN 'Korea, South' THEN 'South Korea' "
             f"WHEN 'Russian Federation' THEN 'Russia' WHEN 'Burma' THEN 'Myanmar' ELSE {col} END, {_WS})")
 
@@ -27,7 +27,7 @@ def _latest(source: str, keys: str, carried: list[str]) -> str:
 
 
 def _reduced_country(carried: list[str]) -> str:
-    inner = f"SELECT {_clean()} AS country, date, loaded_at, {', '.join(carried)} FROM country_daily"
+    inner = f"SELECT {cleaned_name()} AS country, date, loaded_at, {', '.join(carried)} FROM country_daily"
     return _latest(f"({inner})", "country, date", carried)
 
 
@@ -177,7 +177,7 @@ QUALIFY row_number() OVER (PARTITION BY country ORDER BY date DESC) = 1
 SNAPSHOT_VS_DAILY = f"""
 SELECT s.country, s.confirmed AS confirmed_snapshot, d.confirmed AS confirmed_daily,
        s.confirmed - d.confirmed AS confirmed_diff
-FROM (SELECT {_clean()} AS country, confirmed FROM country_latest) s JOIN ({SNAPSHOT_FROM_DAILY}) d USING (country)
+FROM (SELECT {cleaned_name()} AS country, confirmed FROM country_latest) s JOIN ({SNAPSHOT_FROM_DAILY}) d USING (country)
 """
 
 GLOBAL_RECONCILE = f"""
@@ -319,17 +319,17 @@ UPSERT_COUNTY_DAILY = (f"SELECT {', '.join(schemas.columns('county_daily'))} "
 _PROVINCE_REST = ["lat", "lon", "confirmed", "deaths", "recovered", "active", "who_region"]
 UPSERT_PROVINCE_DAILY = (
     f"SELECT {', '.join(schemas.columns('province_daily'))} FROM ("
-    + _latest(f"(SELECT coalesce(province, 'Unknown') AS province, {_clean()} AS country, "
+    + _latest(f"(SELECT coalesce(province, 'Unknown') AS province, {cleaned_name()} AS country, "
               f"{', '.join(c for c in schemas.columns('province_daily') if c not in ('province', 'country'))} "
               f"FROM province_daily)", "country, province, date", _PROVINCE_REST) + ")")
 
-DISTINCT_COUNTRIES = f"SELECT DISTINCT {_clean()} AS country FROM country_daily"
+DISTINCT_COUNTRIES = f"SELECT DISTINCT {cleaned_name()} AS country FROM country_daily"
 
 PROVINCE_DAILY_INCREASE = f"""
 SELECT country, province, date, confirmed, lag(confirmed) OVER w AS prev_confirmed,
        CASE WHEN lag(confirmed) OVER w IS NULL THEN 0 ELSE confirmed - lag(confirmed) OVER w END AS daily_increase
 FROM ({_latest(
-    f"(SELECT {_clean()} AS country, coalesce(province, 'Unknown') AS province, date, loaded_at, confirmed "
+    f"(SELECT {cleaned_name()} AS country, coalesce(province, 'Unknown') AS province, date, loaded_at, confirmed "
     f"FROM province_daily)", "country, province, date", ['confirmed'])})
 WINDOW w AS (PARTITION BY country, province ORDER BY date)
 """
@@ -368,8 +368,8 @@ SELECT a.country, a.confirmed AS confirmed_src1, a.deaths AS deaths_src1, a.reco
        b.total_cases AS confirmed_src2, b.total_deaths AS deaths_src2, b.total_recovered AS recovered_src2,
        abs(a.confirmed - b.total_cases) AS confirmed_diff, abs(a.deaths - b.total_deaths) AS deaths_diff,
        abs(a.recovered - b.total_recovered) AS recovered_diff
-FROM (SELECT {_clean()} AS country, confirmed, deaths, recovered FROM country_latest) a
-JOIN (SELECT {_clean()} AS country, total_cases, total_deaths, total_recovered FROM country_stats) b
+FROM (SELECT {cleaned_name()} AS country, confirmed, deaths, recovered FROM country_latest) a
+JOIN (SELECT {cleaned_name()} AS country, total_cases, total_deaths, total_recovered FROM country_stats) b
   ON a.country = b.country
 """
 
@@ -379,15 +379,15 @@ WHERE confirmed_diff > 10000 OR deaths_diff > 1000 OR recovered_diff > 10000
 """
 
 UNMATCHED_COUNTRIES = f"""
-WITH a AS (SELECT DISTINCT {_clean()} AS country FROM country_latest),
-     b AS (SELECT DISTINCT {_clean()} AS country FROM country_stats)
+WITH a AS (SELECT DISTINCT {cleaned_name()} AS country FROM country_latest),
+     b AS (SELECT DISTINCT {cleaned_name()} AS country FROM country_stats)
 SELECT country, 'src1' AS side FROM a WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.country = a.country)
 UNION ALL
 SELECT country, 'src2' AS side FROM b WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.country = b.country)
 """
 
 QUALITY_AUDIT = f"""
-WITH k AS (SELECT country, date, count(*) AS n FROM (SELECT {_clean()} AS country, date FROM country_daily)
+WITH k AS (SELECT country, date, count(*) AS n FROM (SELECT {cleaned_name()} AS country, date FROM country_daily)
            GROUP BY country, date)
 SELECT 'null_provinces_before' AS "check", count(*) FILTER (WHERE province IS NULL) AS value FROM province_daily
 UNION ALL SELECT 'null_provinces_after', CAST(0 AS BIGINT)
