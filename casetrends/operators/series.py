@@ -146,7 +146,7 @@ def forecasts(df: DataFrame, key: str = "country", flow: str = "new_cases", back
     current = F.col("cut") == F.col("fortnight")
     level = F.greatest(F.when(current, F.coalesce("level", "last")).otherwise(F.col("last")), F.lit(0.0))
     before = F.when(current & F.col("level").isNotNull() & F.col("before").isNotNull(), F.greatest("before", F.lit(0.0)))
-    change = F.coalesce(F.least(F.greatest((level + 1) / (before + 1), F.lit(LEAST_CHANGE)), F.lit(MOST_CHANGE)), F.lit(1.0))
+    change = F.least(F.greatest(F.coalesce((level + 1) / (before + 1), F.lit(1.0)), F.lit(LEAST_CHANGE)), F.lit(MOST_CHANGE))
     # The level is that of the week's middle day; from there on, weeks of change, fading after the cutoff.
     weeks = [((SPAN - 1) / 2 + sum(FADING ** (j / SPAN) for j in range(1, day + 1))) / SPAN for day in range(1, HORIZON + 1)]
     cutoff = F.date_sub(end, F.col("cut") * HORIZON)

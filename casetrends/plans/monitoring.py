@@ -6,11 +6,15 @@ beside a job gives its result as DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetrends.operators import cleaning, series
+from casetrends.operators.graph import written
+from casetrends.operators.hotspots import linked_places
 from casetrends.plans.sql import UPSERT_COUNTRY_DAILY, cleaned_name
 from casetrends.session import work_dir
 from casetrends.sources import Catalog
@@ -97,3 +101,25 @@ def country_daily_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 def forecast_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's expected new cases for the next 14 days, and the same from ten earlier fortnights."""
     return series.forecasts(_reports(spark, data_dir, "new_cases"))
+
+
+def hotspot_clusters(spark: SparkSession, data_dir: str, km: float = 50, days: int = 14) -> DataFrame:
+    """Areas of neighbouring county locations whose cases rose more in the last ``days`` days than in those before.
+
+    Locations within ``km`` of each other belong to one cluster, named for its smallest ``uid``.
+    Those without a known count on the three days that matter, or without a place, are left out.
+    """
+    rows = Catalog(spark, data_dir).table("county_daily").select("uid", "date", "loaded_at", "lat", "lon", "confirmed")
+    end = rows.agg(F.max("date")).first()[0]
+    if end is None:
+        return spark.createDataFrame([], "cluster_id long, locations long, confirmed long, cases_14d long")
+    # As plain dates these reach the scan, which then skips most of the table.
+    dates = [end - dt.timedelta(days=days * k) for k in range(3)]
+    latest = cleaning.latest_per_key(rows.where(F.col("date").isin(dates)), ("uid", "date"))
+    levels = [F.max(F.when(F.col("date") == d, F.col("confirmed"))).alias(f"c{k}") for k, d in enumerate(dates)]
+    place = [F.max(F.when(F.col("date") == end, F.col(c))).alias(c) for c in ("lat", "lon")]
+    hot = latest.groupBy("uid").agg(*levels, *place).where("c0 - c1 > c1 - c2 AND lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)")
+    hot = written(hot, "hotspots")
+    clusters = linked_places(hot.select(F.col("uid").alias("id"), "lat", "lon"), km)
+    return hot.join(clusters, F.col("uid") == F.col("id")).groupBy("cluster_id").agg(
+        F.count("*").alias("locations"), F.sum("c0").alias("confirmed"), F.sum(F.col("c0") - F.col("c1")).alias(f"cases_{days}d"))
