@@ -177,8 +177,14 @@ def full_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Returns (output_name, row_count) for the named tables and the ETL's four.
     """
-    out = out_dir or work_dir(spark, "reports", "full", uuid.uuid4().hex)
-    cat = Catalog(spark, data_dir)
+    return run_report(Catalog(spark, data_dir), out_dir or work_dir(spark, "reports", "full", uuid.uuid4().hex))
+
+
+def run_report(cat: Catalog, out: str) -> DataFrame:
+    """The whole report over any catalog of the six inputs, such as a delivery of raw CSV files."""
+    spark = cat.spark
+    if cat.fmt == "csv":
+        cat = cat.as_parquet(f"{out}/_inputs/delivery")
     # Clean names once; the cleaned daily table and its key counts are written
     # as tables, which every later output reads instead of recomputing them.
     cleaned = cleaning.clean_names(cat.table("country_daily"), "country", COUNTRY_ALIASES)

@@ -56,6 +56,16 @@ class Catalog:
             return read_csv_table(self.spark, path, name)
         return self.spark.read.schema(schemas.schema(name)).parquet(path)
 
+    def as_parquet(self, folder: str) -> Catalog:
+        """A catalog of Parquet copies of all tables, written once under ``folder``.
+
+        Jobs that read a table several times then parse its CSV files only once, and read only
+        the columns they use.
+        """
+        for name in self.names:
+            self.table(name).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        return Catalog(self.spark, folder)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 

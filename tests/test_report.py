@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from casetrends.plans import report
-from casetrends.sources import schemas
+from casetrends.sources import Catalog, schemas
+from casetrends.sources.csv import read_csv, spans_lines, write_csv
 from tests.conftest import data_dir
+from tests.rows import assert_same_rows
 
 D = dt.date
 T0 = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
@@ -43,3 +47,37 @@ def test_report_etl_writes_both_formats(spark, tmp_path):
     tables = report.read_outputs(spark, out)
     assert {n: t.count() for n, t in tables.items()} == counts
     assert dict(tables["daily_trend"].dtypes)["prev_confirmed"] == "bigint"
+
+
+def test_report_on_raw_csv_gives_the_same_tables(spark, tmp_path):
+    typed = Catalog(spark, data_dir("odd"))
+    for name in typed.names:
+        # Raw exports have headers of their own and write infinity as "inf".
+        doubles = [c for c, t in typed.table(name).dtypes if t == "double"]
+        rows = typed.table(name).withColumns({c: F.when(F.col(c) == float("inf"), "inf").otherwise(F.col(c).cast("string")) for c in doubles})
+        write_csv(rows.toDF(*schemas.source_schema(name).names), str(tmp_path / "raw" / name))
+    outs = [str(tmp_path / kind) for kind in ("typed", "csv")]
+    report.run_report(typed, outs[0])
+    counts = {r.output_name: r.row_count for r in report.run_report(Catalog(spark, str(tmp_path / "raw"), fmt="csv"), outs[1]).collect()}
+    names = [*report.FULL_REPORT_OUTPUTS, *(f"etl/{n}" for n in report.ETL_OUTPUTS)]
+    for name in names:
+        first, second = (spark.read.parquet(f"{out}/{name}/parquet") for out in outs)
+        assert first.dtypes == second.dtypes
+        assert_same_rows(second.collect(), first.collect(), name)
+        assert counts[name.removeprefix("etl/")] == first.count()
+
+
+def test_large_csv_files_are_split_unless_values_span_lines(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id", "concat('a \"b\", ', id) AS name")
+    write_csv(rows.coalesce(1), str(tmp_path / "plain"))
+    write_csv(rows.union(spark.sql("SELECT 1L, 'x\ny'")).coalesce(1), str(tmp_path / "broken"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for name, whole in (("plain", False), ("broken", True)):
+            path = str(tmp_path / name)
+            back = read_csv(spark, path, rows.schema)
+            assert spans_lines(spark, path) == whole and (back.rdd.getNumPartitions() == 1) == whole
+            assert back.count() == 3000 + whole and back.where("name LIKE 'a \"b\", %'").count() == 3000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
