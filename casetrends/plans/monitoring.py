@@ -12,9 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrends.operators import cleaning, series
+from casetrends.operators import cleaning, reconcile, series
 from casetrends.operators.graph import written
 from casetrends.operators.hotspots import linked_places
+from casetrends.operators.matching import name_pairs
 from casetrends.plans.sql import UPSERT_COUNTRY_DAILY, cleaned_name
 from casetrends.session import work_dir
 from casetrends.sources import Catalog
@@ -123,3 +124,23 @@ def hotspot_clusters(spark: SparkSession, data_dir: str, km: float = 50, days: i
     clusters = linked_places(hot.select(F.col("uid").alias("id"), "lat", "lon"), km)
     return hot.join(clusters, F.col("uid") == F.col("id")).groupBy("cluster_id").agg(
         F.count("*").alias("locations"), F.sum("c0").alias("confirmed"), F.sum(F.col("c0") - F.col("c1")).alias(f"cases_{days}d"))
+
+
+def match_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of differently spelled countries of the two snapshots: ``country``, ``stats_country`` and ``score``.
+
+    Only cleaned names without an exact match are paired, by their words, initials and case counts.
+    """
+    catalog = Catalog(spark, data_dir)
+    first = cleaning.clean_names(catalog.table("country_latest")).selectExpr("country AS name", "confirmed AS f0", "deaths AS f1")
+    second = cleaning.clean_names(catalog.table("country_stats")).selectExpr("country AS name", "total_cases AS f0", "total_deaths AS f1")
+    return name_pairs(first, second, 2).toDF("country", "stats_country", "score")
+
+
+def compare_matched_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison of both snapshots with the countries that they spell differently, under the first one's names."""
+    catalog = Catalog(spark, data_dir)
+    first, second = (cleaning.clean_names(catalog.table(t)) for t in ("country_latest", "country_stats"))
+    pairs = match_country_names(spark, data_dir).select(F.col("country").alias("_first"), F.col("stats_country").alias("_second"))
+    renamed = second.join(pairs, F.col("country") == F.col("_second"), "left").withColumn("country", F.coalesce("_first", "country"))
+    return reconcile.compare_sources(first, renamed.drop("_first", "_second"))
