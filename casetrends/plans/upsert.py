@@ -17,7 +17,8 @@ Layout under the table's folder:
 - ``staging/<batch_id>/``: the batch's merged partitions and its change set,
   written in full before the table is touched. A batch that is retried after a
   failure reuses a complete staging folder instead of recomputing it against a
-  half-committed table, so each batch takes effect exactly once.
+  half-committed table, so each batch takes effect exactly once. If a run stopped while it
+  replaced months, the next merge of any batch first completes that one from its staging.
 
 The change set lists, per key whose stored row changed, the old row with
 ``sign = -1`` (when there was one) and the new row with ``sign = +1``; streaming
@@ -145,7 +146,8 @@ class LatestRowTable:
             keep = F.greatest(F.col("_new"), F.col("_old"))
             state = pairs.select(*self.keys, keep.alias("_k")).select(
                 *[F.col(c) if c in self.keys else F.col(f"_k.{c}") for c in self.columns])
-            state.withColumn(PART, month_start(self.date)).write.mode("overwrite").partitionBy(PART).parquet(
+            # Few files per month, and several tasks for a large one.
+            state.withColumn(PART, month_start(self.date)).hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(
                 f"{stage}/state")
 
             if self.track_changes:
@@ -176,8 +178,16 @@ class LatestRowTable:
         stage = self.staging_path(batch_id)
         if self.is_merged(batch_id):
             return self.changes(batch_id) if self.track_changes and self._pending(batch_id) else None
-        if not fs.exists(self.spark, f"{stage}/_DONE"):
+        for other in self._interrupted():
+            self._commit(other)
+        if not self.is_merged(batch_id):
             self._stage(batch, batch_id)
+            self._commit(batch_id)
+        return self.changes(batch_id) if self.track_changes else None
+
+    def _commit(self, batch_id: int) -> None:
+        """Replace the months that a completely staged batch touches, then log the batch."""
+        stage = self.staging_path(batch_id)
         staged = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/state")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.data_path))
@@ -185,7 +195,13 @@ class LatestRowTable:
             fs.touch(self.spark, f"{self.data_path}/_SUCCESS")
         self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{stage}/load").write.mode("overwrite").parquet(
             f"{self.loads_path}/{batch_id}")
-        return self.changes(batch_id) if self.track_changes else None
+
+    def _staged(self) -> list[int]:
+        return sorted(int(n) for n in fs.list_names(self.spark, f"{self.path}/staging") if n.isdigit())
+
+    def _interrupted(self) -> list[int]:
+        """Batches staged completely but not committed: at most one, since each merge completes it first."""
+        return [i for i in self._staged() if not self.is_merged(i) and fs.exists(self.spark, f"{self.staging_path(i)}/_DONE")]
 
     def changes(self, batch_id: int) -> DataFrame:
         schema = T.StructType([T.StructField(SIGN, T.IntegerType())] + list(self.schema.fields))
@@ -210,8 +226,7 @@ class LatestRowTable:
 
     def pending_batches(self) -> list[int]:
         """Batches staged completely but not yet released (left by an interrupted run)."""
-        ids = [int(n) for n in fs.list_names(self.spark, f"{self.path}/staging") if n.isdigit()]
-        return [i for i in sorted(ids) if self._pending(i)]
+        return [i for i in self._staged() if self._pending(i)]
 
 
 def _clean_country(df: DataFrame) -> DataFrame:

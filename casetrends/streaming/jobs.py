@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casetrends.functions.names import clean_country
 from casetrends.operators import aggregates, charts, quality, ranking, timeseries
 from casetrends.operators.cleaning import clean_names
-from casetrends.plans.report import report_tables, write_outputs
+from casetrends.plans.report import etl_tables, report_tables, write_outputs
 from casetrends.plans.upsert import PART, LatestRowTable, country_table, county_table
 from casetrends.sources import Catalog, fs, schemas
 from casetrends.streaming.totals import DeltaTotals
@@ -73,24 +73,26 @@ class DailyIncreaseStream:
         self.month_last_path = f"{self.root}/month_last"
 
     def refresh(self, from_month) -> None:
-        """Recompute increases for months >= ``from_month`` and replace those partitions.
+        """Recompute increases for months >= ``from_month`` (None: all rows) and replace those partitions.
 
         Each country's first lag in the recomputed months is seeded from its
         last row before them, taken from a small table of each country's last
         row per month, so older months of the merged table are not read.
         """
         stored = self.table.stored().select("country", "date", "confirmed", PART)
-        recent = stored.where(F.col(PART) >= F.lit(from_month))
+        recent = stored if from_month is None else stored.where(F.col(PART) >= F.lit(from_month))
         month_last = (recent.groupBy("country", PART)
                       .agg(F.max(F.struct("date", "confirmed")).alias("_last"))
                       .select("country", F.col("_last.date").alias("date"),
                               F.col("_last.confirmed").alias("confirmed"), PART))
         (month_last.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.month_last_path))
-        seed = (self._month_last().where(F.col(PART) < F.lit(from_month))
-                .groupBy("country").agg(F.max(F.struct("date", "confirmed")).alias("_s")))
+        # A row without a date comes before all others of its country.
+        older = F.lit(False) if from_month is None else F.col(PART).isNull() | (F.col(PART) < F.lit(from_month))
+        seed = (self._month_last().where(older).groupBy(F.col("country").alias("_country"))
+                .agg(F.max(F.struct("date", "confirmed")).alias("_s")))
         inc = timeseries.with_previous(recent, ["confirmed"], ("country",))
-        inc = inc.join(seed, "country", "left").withColumn(
+        inc = inc.join(seed, F.col("country").eqNullSafe(F.col("_country")), "left").withColumn(
             "prev_confirmed",
             F.when(F.col(timeseries.FIRST), F.col("_s.confirmed")).otherwise(F.col("prev_confirmed")))
         out = inc.select("date", "country", "confirmed", "prev_confirmed",
@@ -109,9 +111,9 @@ class DailyIncreaseStream:
         changes = self.table.merge(batch, batch_id)
         if changes is None:
             return
-        first = changes.agg(F.min(F.trunc("date", "month"))).first()[0]
-        if first is not None:
-            self.refresh(first)
+        first, undated, changed = changes.agg(F.min(F.trunc("date", "month")), F.count_if(F.col("date").isNull()), F.count("*")).first()
+        if changed:
+            self.refresh(None if undated else first)
         self.table.release(batch_id)
 
     def read(self) -> DataFrame:
@@ -210,8 +212,10 @@ class ReportRefreshStream:
     The country-derived outputs are rewritten from the merged table after every
     load. The duplicate audits come from a key-count table kept per batch, since
     the merged table holds only the winning rows. When the folder of the other
-    inputs is given, the outputs that depend on them are rewritten as well, so
-    the output folder always holds the whole report as of the last refresh. Outputs go to
+    inputs is given, the outputs that depend on them are rewritten as well, and so are the ETL's
+    four, which start from a second merged table under the names as sent. So the output folder
+    always holds the whole report as of the last refresh. ``start_on`` refreshes it after loads of
+    the other inputs, too. Outputs go to
     ``<root>/outputs/<name>/{csv,parquet}``. A batch's outputs are rewritten
     before its staging is released, so a run stopped in between redoes the
     refresh on restart.
@@ -223,6 +227,8 @@ class ReportRefreshStream:
         self.table = country_table(spark, self.root)
         self.key_counts = DeltaTotals(spark, f"{self.root}/key_counts",
                                       [("country", T.StringType()), ("date", T.DateType())], [])
+        self.as_sent = LatestRowTable(spark, f"{self.root}/country_daily_as_sent", schemas.schema("country_daily"),
+                                      ("country", "date"), track_changes=False)
         self.out_dir = f"{self.root}/outputs"
         self.data_dir = data_dir
         self.trend_country = trend_country
@@ -236,20 +242,36 @@ class ReportRefreshStream:
                                   clean_names(cat.table("country_latest")), clean_names(cat.table("country_stats")),
                                   cat.table("county_daily"), cat.table("global_daily"), self.trend_country)
             outputs.update(named)
+            etl = etl_tables(self.as_sent.read(), cat.table("country_latest"))
+            outputs.update({name: lambda name=name: etl[name] for name in etl})
         return outputs
 
+    def refresh(self) -> None:
+        """Rewrite all outputs from the merged country reports and the other inputs as they are now."""
+        write_outputs(self.spark, self._outputs(), self.out_dir)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.table.merge(batch, batch_id)
         if changes is None:
             return
         rows = batch.select(F.lit(1).alias("sign"), clean_country("country").alias("country"), "date")
         self.key_counts.apply(rows, batch_id)
-        write_outputs(self.spark, self._outputs(), self.out_dir)
+        if self.data_dir is not None:
+            self.as_sent.merge(batch, batch_id)
+            self.as_sent.release(batch_id)
+        self.refresh()
         self.table.release(batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         return _run(stream, self.process, checkpoint, available_now)
 
+    def start_on(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        """Refresh the outputs whenever rows of another input arrive in the folder of inputs.
+
+        Run it after or before, not beside, the stream of country reports: both write the same outputs.
+        """
+        return _run(stream, lambda batch, _: self.refresh(), checkpoint, available_now)
+
     def summary(self) -> DataFrame:
         """(output_name, row_count) of every output as last refreshed."""
         parts = []

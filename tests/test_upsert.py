@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -161,3 +162,26 @@ def test_table_without_change_sets_merges_the_same(spark, odd, tmp_path):
     assert table.merge(src, 0) is None
     assert same(table.read(), reduce_province_daily(src))
     assert table.loads().count() == 2
+
+
+def test_an_interrupted_commit_is_completed_by_the_next_merge(spark, sf0001, tmp_path):
+    src = Catalog(spark, sf0001).table("country_daily")
+    halves = src.randomSplit([1.0, 1.0], seed=5)
+    table = country_table(spark, str(tmp_path / "t"))
+    table.merge(halves[0], 1)
+    table.release(1)
+    # The run stops while months are replaced: some are gone, and the load is not retried under its id.
+    table._stage(halves[1], 2)
+    for month in sorted((tmp_path / "t" / "country_daily" / "data").glob("part_month=*"))[:5]:
+        shutil.rmtree(month)
+    country_table(spark, str(tmp_path / "t")).merge(halves[0].limit(1), 3)
+    assert same(table.read(), reduce_country_daily(src))
+    assert sorted(r.batch_id for r in table.loads().collect()) == [1, 2, 3]
+
+
+def test_months_are_written_as_few_files(spark, sf0001, tmp_path):
+    src = Catalog(spark, sf0001).table("county_daily")
+    table = county_table(spark, str(tmp_path / "t"), track_changes=False)
+    table.merge(src.repartition(16), 1)
+    months = list((tmp_path / "t" / "county_daily" / "data").glob("part_month=*"))
+    assert months and all(len(list(m.glob("*.parquet"))) <= 2 for m in months)
