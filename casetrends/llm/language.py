@@ -115,10 +115,12 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang", excerpts
                chars: int = 1000) -> dict[str, bytes]:
     """Reference text of each language: ``excerpts`` excerpts of at most ``chars`` characters of different texts.
 
-    That is a bounded sample of the labelled rows, taken by hash, so copies count once.
+    That is a bounded sample of the labelled rows, taken by hash, so copies count once. A hash
+    also tells where in its text an excerpt begins.
     Rows without a language or text are left out.
     """
-    sample = (docs.select(F.col(lang).alias("lang"), F.lower(F.substring(text, 1, chars)).alias("excerpt"))
+    begin = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - chars, F.lit(0)) + 1) + 1
+    sample = (docs.select(F.col(lang).alias("lang"), F.lower(F.substring(F.col(text), begin.cast("int"), F.lit(chars))).alias("excerpt"))
               .where("lang IS NOT NULL AND excerpt IS NOT NULL")
               .withColumn("h", F.xxhash64("excerpt"))
               .groupBy("lang", F.pmod("h", F.lit(excerpts)).alias("bucket"))

@@ -252,4 +252,4 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each class of near-duplicates: the one with the smallest ``key``."""
     gone = near_duplicates(docs, key, text).where("class_id != " + f"`{key}`").select(F.col(key).alias("gone_id"))
-    return docs.join(gone, F.col(key) == F.col("gone_id"), "left_anti")
+    return docs.join(gone, docs[key] == gone["gone_id"], "left_anti")

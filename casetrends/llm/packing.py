@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,25 +107,25 @@ def _exchange(size: int, room_here: int, bins: dict[int, list[int]], sizes: list
     return found
 
 
-def improve(bins: list[list[int]], sizes: np.ndarray, length: int = LENGTH, moves: int = 20_000) -> list[list[int]]:
-    """The same pieces in fewer bins if ``moves`` exchanges at most can save any.
+def improve(bins: list[list[int]], sizes: np.ndarray, length: int = LENGTH) -> list[list[int]]:
+    """The same pieces in fewer bins if exchanges can save any.
 
-    Each exchange makes the emptiest bin emptier and a fuller one fuller.
+    Each exchange makes the emptiest bin emptier and a fuller one fuller, so the sum of squared
+    fills grows and the search ends: when a bin cannot be emptied further, or no fewer bins can do.
     """
     size = sizes.tolist()
     least = -(-int(sizes.sum()) // length)
     room = {b: length - sum(size[i] for i in own) for b, own in enumerate(bins)}
     under = {b: list(bins[b]) for b in sorted(room, key=room.get) if room[b]}
     full = [bins[b] for b in room if not room[b]]
-    while len(full) + len(under) > least and len(under) > 1 and moves > 0:
+    while len(full) + len(under) > least and len(under) > 1:
         worst = max(under, key=room.get)
         own = under.pop(worst)
         stuck = False
-        while own and not stuck and moves > 0:
+        while own and not stuck:
             stuck = True
             for i in sorted(own, key=lambda i: -size[i]):
                 found = _exchange(size[i], room[worst], under, size, room)
-                moves -= 1
                 if found:
                     b, back = found
                     under[b] = [j for j in under[b] if j not in back] + [i]
@@ -152,20 +151,19 @@ def pack(found: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFram
     groups = max(1, found.count() // group)
     names = found.columns
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "key", "piece", "start"], ignore_index=True)
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("length", "key", "piece", "start", "ids_crc32")])
         sizes = rows["length"].to_numpy()
         number, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
         for b, own in enumerate(improve(best_fit(sizes, length), sizes, length)):
             number[own] = b
             offset[own] = np.cumsum(sizes[own]) - sizes[own]
-        rows["sequence_id"] = number * groups + rows["part"]
-        rows["offset"] = offset
-        return rows[[*names, "sequence_id", "offset"]]
+        number = number * groups + rows["part"].to_numpy()
+        return rows.select(names).append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
 
     fields = ", ".join(f"`{n}` {t}" for n, t in found.dtypes)
     dealt = found.withColumn("part", F.pmod(F.xxhash64("key", "piece", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("part").applyInPandas(fill, f"{fields}, sequence_id long, offset long")
+    return dealt.groupBy("part").applyInArrow(fill, f"{fields}, sequence_id long, offset long")
 
 
 def packed(docs: DataFrame, vocabulary: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:

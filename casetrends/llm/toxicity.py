@@ -34,8 +34,8 @@ SWAP, SKIP, REPEAT = 0.5, 1.0, 3.5
 #: Lengths in bytes of the word beginnings that carry weights; the whole word does too.
 STEMS = (4, 5, 6, 7, 8)
 LETTER = np.isin(np.arange(256), [*range(97, 123), *range(128, 256)])
-#: Documents that the classifier learns from, at most, and weights that it keeps.
-LEARN_FROM, KEEP_WEIGHTS = 20_000, 20_000
+#: Documents that the classifier learns from, at most.
+LEARN_FROM = 20_000
 
 
 def letter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,13 +213,13 @@ def learn(labelled: DataFrame, docs: DataFrame) -> dict:
 
     At most ``LEARN_FROM`` labelled rows are used, taken by hash. One half of them
     gives the words' weights, the other half the final score's coefficients.
-    Without any toxic row every text scores the same.
+    If either half lacks toxic or clean rows, nothing is learned and every text scores 0.
     """
     costs = letter_model(docs).tobytes()
     half = (F.xxhash64("doc_id", F.lit(1)) % 2 == 0)
     evidence = _evidence(labelled.where(half), costs)
-    # Words in at least three toxic documents, mostly in toxic ones: the most telling, by a bounded number.
-    told = evidence.where("toxic >= 3 AND toxic > 0.5 * n").orderBy(F.desc("toxic"), "key").limit(KEEP_WEIGHTS).toArrow()
+    # Words in at least three toxic documents, mostly in toxic ones. The size of the sample bounds their number.
+    told = evidence.where("toxic >= 3 AND toxic > 0.5 * n").toArrow()
     keys = told["key"].to_numpy().view(np.uint64)
     toxic, n = told["toxic"].to_numpy().astype(float), told["n"].to_numpy().astype(float)
     order = np.argsort(keys)
@@ -227,17 +227,21 @@ def learn(labelled: DataFrame, docs: DataFrame) -> dict:
     seen = with_arrays(labelled.where(~half), ["toxic"], {"text": "text"},
                        lambda batch: [pa.array(c) for c in signals(batch["text"], model).T],
                        "a double, b double, c double, d double", "text").toPandas()
-    model["score"] = logistic(seen[["a", "b", "c", "d"]].to_numpy(float), seen["toxic"].to_numpy(float))
+    kinds = labelled.groupBy(half.alias("half")).agg(F.count_distinct("toxic").alias("kinds")).where("kinds > 1").count()
+    model["score"] = logistic(seen[["a", "b", "c", "d"]].to_numpy(float), seen["toxic"].to_numpy(float)) if kinds == 2 else None
     return model
 
 
 def score(docs: DataFrame, model: dict, keep: list[Column | str], text: str = "text") -> DataFrame:
     """``keep`` columns of each row, with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
-    A text that is null or empty scores like one without any telling word.
+    A text that is null or empty scores like one without any telling word. If the model has
+    learned nothing, all score 0, so none is taken for toxic.
     """
 
     def rate(batch: pa.RecordBatch) -> list[pa.Array]:
+        if model["score"] is None:
+            return [pa.array(np.zeros(len(batch))), pa.array(np.zeros(len(batch), np.int32))]
         p = 1 / (1 + np.exp(-np.clip(signals(batch["text"], model) @ model["score"], -30, 30)))
         return [pa.array(p), pa.array((p >= 0.5).astype(np.int32))]
 
@@ -264,7 +268,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that are not scored as toxic, with all their columns."""
+    """The documents that are not scored as toxic, with all their columns. Without labels all stay."""
     model = learn(labelled_sample(docs, table(spark, data_dir, "labels")), docs)
     scored = score(docs, model, [F.struct("*").alias("row")])
     return scored.where("predicted = 0").select("row.*")

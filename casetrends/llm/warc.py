@@ -77,14 +77,15 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n = int(size[1])
                 following = at + len(MAGIC) + len(head) + 4 + n + 4
                 found = re.search(rb"(?im)^warc-record-id:[ \t]*<urn:page:(-?\d+)>", head)
-                page = int(found[1]) if found else None
+                page = found[1].decode() if found else None
                 if n <= len(rest):
                     payload = _payload(rest[:n], head)
                     length, digest = len(payload), _digest(payload)
             out.append((file, block, number, at, len(text) + len(MAGIC), following, page, length, digest))
             at += len(text) + len(MAGIC)
             number += 1
-        kinds = [pa.string(), *[pa.int64()] * 7, pa.string()]
+        # Ids pass through pandas, which would round large integers beside a null; as text they stay exact.
+        kinds = [pa.string(), *[pa.int64()] * 5, pa.string(), pa.int64(), pa.string()]
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds)],
                                          ["file", "block", "number", "at", "size", "next", "page", "bytes", "digest"])
 
@@ -126,7 +127,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     fragments = _fragments(spark, path)
     found = stored(fragments.mapInArrow(
-        _candidates, "file string, block long, number long, at long, size long, next long, page long, bytes long, digest string"),
+        _candidates, "file string, block long, number long, at long, size long, next long, page string, bytes long, digest string"),
         "records")
     # A split's first offset follows from the lengths of the splits before it.
     ends = found.groupBy(SPLIT).agg(F.sum("size").alias("size"))
@@ -156,7 +157,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     torn = records.where("bytes IS NULL").select("file", F.col("at").alias("first"), F.col("next").alias("last"))
     if not torn.isEmpty():
         whole = whole.unionByName(_rejoined(fragments, places, records.select("file", "at").withColumn("first", F.col("at")), torn))
-    return whole.select(F.col("page").alias("page_id"), F.col("bytes").alias("payload_bytes"),
+    return whole.select(F.col("page").cast("long").alias("page_id"), F.col("bytes").alias("payload_bytes"),
                         F.col("digest").alias("payload_digest"))
 
 
@@ -189,7 +190,7 @@ def _rejoined(fragments: DataFrame, places: DataFrame, starts: DataFrame, torn:
     return (fragments.mapInArrow(_number, "file string, block long, text binary, number long")
             .join(owned, [*SPLIT, "number"]).groupBy("file", "first")
             .agg(F.sort_array(F.collect_list(F.struct("at", "text"))).alias("parts"))
-            .select("parts").mapInArrow(_describe, "page long, bytes long, digest string"))
+            .select("parts").mapInArrow(_describe, "page string, bytes long, digest string"))
 
 
 def with_revisits(records: DataFrame, least: int = 0) -> DataFrame:

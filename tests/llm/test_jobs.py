@@ -7,6 +7,7 @@ import os
 import zlib
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +154,39 @@ def test_jobs_equal_their_statements(spark, odd, job, statement, table):
     con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{odd}/{table}.parquet'")
     want = con.execute(f"SELECT {', '.join(found.columns)} FROM ({statement})").fetchall()
     assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, want))
+
+
+def test_ids_stay_exact_beside_a_null(spark, tmp_path):
+    large = [2**60 + 1, 2**60 + 3, None]
+    docs = spark.createDataFrame([(i, f"text {k}") for k, i in enumerate(large)], "doc_id long, text string")
+    assert {r.doc_id for r in packing.packed(docs).collect()} == set(large)
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.col("text").alias("html"))
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "warc"))
+    assert {r.page_id for r in warc.read_records(spark, str(tmp_path / "warc")).collect()} == set(large)
+
+
+def test_nothing_is_toxic_without_labels(spark, docs, tmp_path):
+    labels = "doc_id long, quality int, toxic int"
+    for name, rows in (("none", []), ("clean", [(k, 1, 0) for k in range(11)]), ("toxic", [(k, 1, 1) for k in range(11)])):
+        spark.createDataFrame(rows, labels).write.parquet(str(tmp_path / name / "labels.parquet"))
+        kept = toxicity.without_toxic(spark, docs, str(tmp_path / name))
+        assert kept.columns == docs.columns and kept.count() == len(TEXTS)
+
+
+def test_one_of_each_with_clashing_columns(docs):
+    more = docs.withColumn("gone_id", F.lit(1)).withColumn("class_id", F.lit(2))
+    kept = near.one_of_each(more)
+    assert kept.columns == more.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 5, 8, 9, 10]
+
+
+def test_languages_are_learned_from_all_parts_of_texts(spark):
+    # Only the ends of these made-up texts differ between the languages.
+    rows = [(lang, "same words here " * 100 + word * 400 + str(k)) for k in range(30) for lang, word in (("xx", "abra "), ("yy", "kelu "))]
+    known = language.references(spark.createDataFrame(rows, "lang string, text string"))
+    assert b"abra" in known["xx"] and b"kelu" in known["yy"] and b"kelu" not in known["xx"]
+
+
+def test_packing_search_ends_and_keeps_all_pieces():
+    sizes = np.random.default_rng(1).integers(1, 4096, 3000)
+    bins = packing.improve(packing.best_fit(sizes), sizes)
+    assert sorted(i for own in bins for i in own) == list(range(3000)) and all(sizes[own].sum() <= 4096 for own in bins)
