@@ -5,6 +5,9 @@ bit of that word. Two texts a few edits apart fall into step again after each
 edit, so most steps of their walks agree: edit distance becomes Hamming distance.
 A few sampled steps make a hash key. Any window of a document that shares a key
 with a benchmark item is then compared with it by exact edit distance.
+
+Items of few words give too short a walk. They are cut into one part more than they may have
+edits, so one part at least stands in the text as it is, and the hash of its words is the key.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ EDITS = 0.2
 #: Sampled steps of each repeated walk. The first is the window's first word; the shortest fits items of four words.
 SAMPLES = [(0, 1, 2, 3), (0, 2, 3, 5), (0, 2, 4, 6), (0, 3, 5, 8), (0, 3, 6, 9), (0, 3, 6, 9), (0, 4, 7, 10), (0, 4, 7, 10),
            (0, 3, 7, 11), (0, 4, 8, 12)]
+#: Items of fewer words are found by their unchanged parts.
+SHORT = 10
+#: Items of fewer words do not make ``without_leaks`` drop a document: everyday phrases are no leak.
+LEAST_WORDS = 8
 #: Places in an item at which windows may begin.
 ANCHORS = 8
 #: About as many items are searched at once, which bounds the memory that a task needs for them.
@@ -53,6 +60,14 @@ def walk(hashes: np.ndarray, at: np.ndarray, repeat: int) -> tuple[np.ndarray, l
     return key, sampled
 
 
+def part_keys(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Key of the ``n`` words from each of ``at`` on."""
+    key = np.full(len(at), n, np.uint64)
+    for k in range(n):
+        key = mix(key ^ hashes[np.minimum(at + k, len(hashes) - 1)])
+    return key
+
+
 class Items:
     """Benchmark items with the keys of their windows."""
 
@@ -75,6 +90,17 @@ class Items:
             # A walk that stood still between samples says too little.
             good = (np.diff(sampled, axis=0) > 0).all(axis=0) & (sampled[-1] < self.first[owner[begins] + 1])
             self._add(key[good], owner[begins[good]], place[begins[good]])
+        # Tables of unchanged parts, by their number of words.
+        self.parts: list[int] = []
+        short = np.flatnonzero((sizes > 0) & (sizes < SHORT))
+        count = (EDITS * sizes[short]).astype(np.int64) + 1
+        item = np.repeat(short, count)
+        number = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+        begin, end = (sizes[item] * (number + k) // np.repeat(count, count) for k in (0, 1))
+        for n in np.unique(end - begin).tolist():
+            own = end - begin == n
+            self.parts.append(n)
+            self._add(part_keys(self.words, self.first[item[own]] + begin[own], n), item[own], begin[own])
 
     def _add(self, keys: np.ndarray, items: np.ndarray, places: np.ndarray) -> None:
         """Adds a table of keys, with the item and the place in it that each belongs to."""
@@ -123,7 +149,8 @@ def find(column: pa.Array, items: Items, share: float = EDITS) -> list[list[tupl
     for repeat, (shift, present, keys, item, place) in enumerate(items.tables):
         if not len(keys) or not len(starts):
             continue
-        key, _ = walk(padded, starts, repeat)
+        walks = repeat < len(SAMPLES)
+        key = walk(padded, starts, repeat)[0] if walks else part_keys(padded, starts, items.parts[repeat - len(SAMPLES)])
         maybe = np.flatnonzero(present[key >> shift])
         low, high = np.searchsorted(keys, key[maybe]), np.searchsorted(keys, key[maybe], "right")
         n = high - low
@@ -170,7 +197,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[Column | str],
     An item is found where a part of the text is at most a fifth of the item's words away from it
     (words inserted, left out or replaced; case and punctuation do not count). Each leak has the
     ``item_id``, the number ``ends`` of the word behind it and its ``edits``. A null or empty text has
-    none. Items that are null or have fewer than four words are never found.
+    none. Items that are null or have no word are never found.
 
     A benchmark of more than ``MAX_ITEMS`` items is searched in parts, each in a pass over the texts.
     """
@@ -195,7 +222,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
-def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    found = with_leaks(docs, table(spark, data_dir, "benchmark"), [F.struct("*").alias("row")])
+def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of ``least_words`` words or more, with all their columns."""
+    own = F.array_remove(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
+    items = table(spark, data_dir, "benchmark").where(F.size(own) >= least_words)
+    found = with_leaks(docs, items, [F.struct("*").alias("row")])
     return found.where(F.size("leaks") == 0).select("row.*")
