@@ -142,14 +142,14 @@ def test_windows_score_every_id_once_and_gradients_are_right():
     assert np.sort(targets[targets >= 0]).tolist() == np.sort(ids).tolist()
     names = [chr(97 + k % 26) for k in range(51)]
     counts = np.ones(51)
-    model = attention.Attention(attention.id_classes(counts, names), counts, np.zeros(51, int))
+    model = attention.Attention(attention.id_classes(counts, names), attention.id_classes(counts, names, attention.GROUPS), counts)
     model.w = {name: x.astype(float) for name, x in model.w.items()}
 
     def loss():
-        hidden = model._hidden(inputs)["g"] @ model.w["out"] + model.w["bias"]
-        logp = hidden - np.log(np.exp(hidden).sum(axis=2, keepdims=True))
-        a, b = np.nonzero(targets >= 0)
-        return -logp[a, b, model.classes[targets[a, b]]].mean()
+        p = model._forward(model.classes[inputs])["p"]
+        wanted = targets[:, attention.CONTEXT:].ravel()
+        at = np.flatnonzero(wanted >= 0)
+        return -np.log(p[at, model.groups[wanted[at]]] / p[at].sum(axis=1)).mean()
 
     for name, gradient in model.gradients(inputs, targets).items():
         at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
