@@ -53,6 +53,11 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(ASCII_WHITESPACE))
 
 
+def strip_all_whitespace(c: str | Column) -> Column:
+    """Remove every Unicode white space character, no-break spaces included, from both ends."""
+    return F.regexp_replace(_col(c), r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$", "")
+
+
 def clean_country(c: str | Column, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> Column:
     """Alias, then strip, so ``' US'`` ends as ``'US'`` and ``'US'`` as ``'USA'``."""
     return strip_whitespace(alias_names(c, aliases))

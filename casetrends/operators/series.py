@@ -11,15 +11,15 @@ from bisect import bisect_right
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.functions.dates import day_number
 from casetrends.operators.cleaning import latest_per_key
 
 
-def without_gaps(df: DataFrame, key: str = "country", values: Sequence[str] = ("confirmed",)) -> DataFrame:
-    """One row per key and calendar day from the key's first date to its last.
+def without_gaps(df: DataFrame, key: str = "country", values: Sequence[str] = ("confirmed",), until: Column | None = None) -> DataFrame:
+    """One row per key and calendar day from the key's first date to its last, or to the date ``until``.
 
     A missing day or value carries that value's last known one; ``reported`` tells whether the day
     had a row. Rows without a date are left out. Each row makes the days up to the next one, so no
@@ -28,7 +28,7 @@ def without_gaps(df: DataFrame, key: str = "country", values: Sequence[str] = ("
     series = Window.partitionBy(key).orderBy("date")
     known = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = df.where(F.col("date").isNotNull()).select(
-        key, F.col("date").alias("_from"), F.coalesce(F.date_sub(F.lead("date").over(series), 1), "date").alias("_to"),
+        key, F.col("date").alias("_from"), F.coalesce(F.date_sub(F.lead("date").over(series), 1), "date" if until is None else until).alias("_to"),
         *(F.last(v, ignorenulls=True).over(known).alias(v) for v in values))
     return spans.select("*", F.explode(F.sequence("_from", "_to")).alias("date")).select(
         key, "date", *values, (F.col("date") == F.col("_from")).alias("reported"))
