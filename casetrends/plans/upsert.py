@@ -14,16 +14,17 @@ Layout under the table's folder:
   untouched months when it reads the current rows of the touched ones.
 - ``loads/<batch_id>/``: one row per merged batch (batch_id, rows, first and
   last load time), written when the batch commits.
-- ``staging/<batch_id>/``: the batch's merged partitions and its change set,
-  written in full before the table is touched. A batch that is retried after a
+- ``staging/<batch_id>/``: the batch's merged partitions together with the rows
+  they replace, written in full before the table is touched. A batch that is retried after a
   failure reuses a complete staging folder instead of recomputing it against a
   half-committed table, so each batch takes effect exactly once. If a run stopped while it
   replaced months, the next merge of any batch first completes that one from its staging.
 
 The change set lists, per key whose stored row changed, the old row with
 ``sign = -1`` (when there was one) and the new row with ``sign = +1``; streaming
-totals are kept current by adding it up. Tables whose users need no change
-set (``track_changes=False``) skip writing it.
+totals are kept current by adding it up. It is read from the staged rows, where unchanged
+rows have ``sign = 0``. Tables whose users need no change set (``track_changes=False``)
+skip the old rows.
 """
 
 from __future__ import annotations
@@ -31,14 +32,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetrends.functions.dates import month_start
 from casetrends.functions.names import clean_country
-from casetrends.operators.cleaning import latest_per_key
 from casetrends.sources import fs, schemas
 
 PART = "part_month"
@@ -114,59 +113,40 @@ class LatestRowTable:
         return F.struct(*[F.col(c) for c in [*self.order, *rest]])
 
     def _stage(self, batch: DataFrame, batch_id: int) -> None:
-        """Compute the merged partitions and the change set; write both under staging."""
+        """Write the touched months' merged rows and the rows they replace under staging."""
         stage = self.staging_path(batch_id)
         if self.prepare is not None:
             batch = self.prepare(batch)
         fs.record_made(stage)
-        incoming = latest_per_key(batch.select(*self.columns), self.keys, self.order)
-        incoming = incoming.withColumn(PART, month_start(self.date)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._stage_from(incoming, batch_id, stage)
-        finally:
-            incoming.unpersist()
-
-    def _stage_from(self, incoming: DataFrame, batch_id: int, stage: str) -> None:
-        # The batch's months are a handful of values; as literals they prune the stored partitions.
-        months = [row[0] for row in incoming.select(PART).distinct().collect()]
-        current = self.stored_in(months)
-
-        # One null-safe full join pairs each key's incoming and stored row; the
-        # greater one is kept, and the pairs where the incoming row wins are the
-        # change set. When both are written, they come from the one persisted join.
-        a = incoming.select(*[F.col(k).alias(f"_a_{k}") for k in self.keys], self._row().alias("_new"))
-        b = current.select(*[F.col(k).alias(f"_b_{k}") for k in self.keys], self._row().alias("_old"))
-        on = [F.col(f"_a_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in self.keys]
-        pairs = a.join(b, on, "full").select(
-            *[F.coalesce(F.col(f"_a_{k}"), F.col(f"_b_{k}")).alias(k) for k in self.keys], "_new", "_old")
+        # One grouping finds each key's greatest incoming row and its stored row: tasks first
+        # reduce their own rows, so the copies of a hot key do not move, and all others move once.
+        rows = batch.select(*self.keys, self._row().alias("_new"), F.lit(None).alias("_old"))
+        if fs.exists(self.spark, f"{self.data_path}/_SUCCESS"):
+            # The batch's months are a handful of values; as literals they prune the stored partitions.
+            months = [row[0] for row in batch.select(month_start(self.date)).distinct().collect()]
+            rows = rows.union(self.stored_in(months).select(*self.keys, F.lit(None), self._row()))
+        else:
+            rows = rows.withColumn("_old", F.lit(None).cast(rows.schema["_new"].dataType))
+        pairs = rows.groupBy(*self.keys).agg(F.max("_new").alias("_new"), F.max("_old").alias("_old"))
+
+        seen, loaded = Observation(), F.unix_micros(F.col(f"_new.{self.order[0]}"))
+        pairs = pairs.observe(seen, F.count("_new").alias("rows"), F.min(loaded).alias("first"), F.max(loaded).alias("last"))
+        wins = F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+        kept = F.struct(F.when(wins, 1).otherwise(0).alias(SIGN), F.greatest("_new", "_old").alias("_row"))
         if self.track_changes:
-            pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rest = [c for c in self.columns if c not in self.keys]
-            keep = F.greatest(F.col("_new"), F.col("_old"))
-            state = pairs.select(*self.keys, keep.alias("_k")).select(
-                *[F.col(c) if c in self.keys else F.col(f"_k.{c}") for c in self.columns])
-            # Few files per month, and several tasks for a large one.
-            state.withColumn(PART, month_start(self.date)).hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(
-                f"{stage}/state")
-
-            if self.track_changes:
-                new_wins = F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-                wins = pairs.where(new_wins)
-                plus = wins.select(F.lit(1).alias(SIGN), *self.keys, *[F.col(f"_new.{c}").alias(c) for c in rest])
-                minus = wins.where(F.col("_old").isNotNull()).select(
-                    F.lit(-1).alias(SIGN), *self.keys, *[F.col(f"_old.{c}").alias(c) for c in rest])
-                (plus.unionByName(minus).select(SIGN, *self.columns)
-                 .write.mode("overwrite").parquet(f"{stage}/changes"))
-        finally:
-            if self.track_changes:
-                pairs.unpersist()
-
-        log = incoming.agg(F.count(F.lit(1)).alias("rows"),
-                           F.min(self.order[0]).alias("first_loaded_at"),
-                           F.max(self.order[0]).alias("last_loaded_at"))
-        log.select(F.lit(batch_id).cast("long").alias("batch_id"), "rows", "first_loaded_at",
-                   "last_loaded_at").write.mode("overwrite").parquet(f"{stage}/load")
+            replaced = F.when(wins & F.col("_old").isNotNull(), F.struct(F.lit(-1).alias(SIGN), F.col("_old").alias("_row")))
+            kept = F.explode(F.array_compact(F.array(kept, replaced)))
+        staged = pairs.select(*self.keys, kept.alias("_kept")).select(
+            f"_kept.{SIGN}", *[c if c in self.keys else f"_kept._row.{c}" for c in self.columns])
+        # Few files per month, and several tasks for a large one.
+        staged.withColumn(PART, month_start(self.date)).hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(
+            f"{stage}/rows")
+
+        log = seen.get
+        self.spark.range(1, numPartitions=1).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(log["rows"]).cast("long").alias("rows"),
+            *[F.timestamp_micros(F.lit(log[k]).cast("long")).alias(f"{k}_loaded_at") for k in ("first", "last")],
+        ).write.mode("overwrite").parquet(f"{stage}/load")
         fs.touch(self.spark, f"{stage}/_DONE")
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
@@ -187,13 +167,14 @@ class LatestRowTable:
 
     def _commit(self, batch_id: int) -> None:
         """Replace the months that a completely staged batch touches, then log the batch."""
-        stage = self.staging_path(batch_id)
-        staged = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/state")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Writing by month sorts the rows of each task; tasks of this size do so in memory.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "32m")
+        (self._staged_rows(batch_id, session).where(F.col(SIGN) >= 0).drop(SIGN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.data_path))
         if not fs.exists(self.spark, f"{self.data_path}/_SUCCESS"):
             fs.touch(self.spark, f"{self.data_path}/_SUCCESS")
-        self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{stage}/load").write.mode("overwrite").parquet(
+        self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{self.staging_path(batch_id)}/load").write.mode("overwrite").parquet(
             f"{self.loads_path}/{batch_id}")
 
     def _staged(self) -> list[int]:
@@ -203,9 +184,12 @@ class LatestRowTable:
         """Batches staged completely but not committed: at most one, since each merge completes it first."""
         return [i for i in self._staged() if not self.is_merged(i) and fs.exists(self.spark, f"{self.staging_path(i)}/_DONE")]
 
+    def _staged_rows(self, batch_id: int, session: SparkSession | None = None) -> DataFrame:
+        schema = T.StructType([T.StructField(SIGN, T.IntegerType()), *self._stored_schema().fields])
+        return (session or self.spark).read.schema(schema).parquet(f"{self.staging_path(batch_id)}/rows")
+
     def changes(self, batch_id: int) -> DataFrame:
-        schema = T.StructType([T.StructField(SIGN, T.IntegerType())] + list(self.schema.fields))
-        return self.spark.read.schema(schema).parquet(f"{self.staging_path(batch_id)}/changes")
+        return self._staged_rows(batch_id).where(F.col(SIGN) != 0).select(SIGN, *self.columns)
 
     def touched_months(self, batch_id: int) -> DataFrame:
         return self.changes(batch_id).select(month_start(self.date).alias(PART)).distinct()

@@ -185,3 +185,17 @@ def test_months_are_written_as_few_files(spark, sf0001, tmp_path):
     table.merge(src.repartition(16), 1)
     months = list((tmp_path / "t" / "county_daily" / "data").glob("part_month=*"))
     assert months and all(len(list(m.glob("*.parquet"))) <= 2 for m in months)
+
+
+def test_a_first_merge_moves_rows_in_few_steps(spark, sf0001, tmp_path):
+    src = Catalog(spark, sf0001).table("county_daily")
+    spark.sparkContext.setJobGroup("first merge", "")
+    try:
+        county_table(spark, str(tmp_path / "t"), track_changes=False).merge(src, 1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("first merge") for s in tracker.getJobInfo(job).stageIds}
+    run = [s for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks]
+    # By key, by month, the staged rows and the table's; the load log is written twice.
+    assert len(run) <= 6
