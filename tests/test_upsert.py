@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from casetrends.operators.cleaning import reduce_country_daily, reduce_county_daily
@@ -187,6 +188,15 @@ def test_months_are_written_as_few_files(spark, sf0001, tmp_path):
     assert months and all(len(list(m.glob("*.parquet"))) <= 2 for m in months)
 
 
+def test_a_merge_stages_each_row_once(spark, sf0001, tmp_path):
+    src = Catalog(spark, sf0001).table("county_daily")
+    table = county_table(spark, str(tmp_path / "t"))
+    changes = table.merge(src, 1)
+    staged = list((tmp_path / "t" / "county_daily" / "staging" / "1").rglob("*.parquet"))
+    rows = sum(pq.read_metadata(f).num_rows for f in staged)
+    assert rows == changes.count() + 1  # and the entry of the load log
+
+
 def test_a_first_merge_moves_rows_in_few_steps(spark, sf0001, tmp_path):
     src = Catalog(spark, sf0001).table("county_daily")
     spark.sparkContext.setJobGroup("first merge", "")
