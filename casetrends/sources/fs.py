@@ -50,3 +50,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def file_version(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """Path, length and time of the last change of a file."""
+    fs, p = _fs_path(spark, path)
+    status = fs.getFileStatus(p)
+    return path, status.getLen(), status.getModificationTime()
