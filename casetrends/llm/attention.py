@@ -1,9 +1,9 @@
 """A small causal attention model over subword ids, trained and run with numpy.
 
-The next id's group is predicted from the ids before it; the id within its group
-follows counts of the whole corpus, given the class of the id before. Frequent ids are
-classes of their own, the others are grouped by how they begin. The groups are coarser
-than the classes, so the model has few outputs, which take most of its time.
+It predicts every id out of the whole vocabulary. An id is spelled by a code of four
+digits, so four choices among few values take the place of one among all ids. Each choice
+starts from counts of the whole corpus: how often the digit follows the digits before it
+and the class of the id before. What the attention finds in earlier ids shifts these odds.
 """
 
 from __future__ import annotations
@@ -14,24 +14,51 @@ import numpy as np
 
 #: Ids of a window, and those of them that only serve as context since the window before has scored them.
 WINDOW, CONTEXT = 16, 4
-CLASSES, GROUPS, WIDTH, HIDDEN = 512, 64, 16, 32
+CLASSES, WIDTH, HIDDEN, DIGITS = 512, 16, 32, 4
 #: Windows that are computed at once.
 BATCH = 128
 #: How many occurrences the counts without context weigh against those with it.
 PRIOR = 5.0
 #: Scored places see themselves and what stands before them.
 SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))[CONTEXT:]
+#: Places of each class's weights.
+CELLS = np.arange(CLASSES * WIDTH).reshape(CLASSES, WIDTH)
 
 
-def id_classes(counts: np.ndarray, tokens: list[str], n: int = CLASSES) -> np.ndarray:
-    """One of ``n`` classes for each id: the most frequent ones have their own, the rest goes by space and first letter."""
-    starts = [2 * (ord(x.lstrip("Ġ")[:1] or "\0") % 27) + x.startswith("Ġ") for x in tokens]
-    out = np.array(starts)
-    own = np.argsort(-counts, kind="stable")[:n - 54]
+def id_classes(counts: np.ndarray, tokens: list[str]) -> np.ndarray:
+    """The class of each id: the most frequent ones have their own, the rest goes by space and first letter."""
+    out = np.array([2 * (ord(x.lstrip("Ġ")[:1] or "\0") % 27) + x.startswith("Ġ") for x in tokens])
+    own = np.argsort(-counts, kind="stable")[:CLASSES - 54]
     out[own] = 54 + np.arange(len(own))
     return out
 
 
+def id_codes(counts: np.ndarray, tokens: list[str]) -> tuple[np.ndarray, int]:
+    """A number of four digits for each id, and how many values a digit has.
+
+    Each digit divides the ids that share the digits before it, in alphabetical order, into parts
+    that occur about equally often.
+    """
+    base = max(16, int(np.ceil(len(tokens) ** (1 / DIGITS))))
+    order = np.array(sorted(range(len(tokens)), key=lambda i: (tokens[i].startswith("Ġ"), tokens[i].lstrip("Ġ"))))
+    total = np.append(0, np.cumsum(counts[order] + 1e-3))
+    codes, parts = np.zeros(len(order), np.int64), [(0, len(order))]
+    for digit in range(DIGITS):
+        room, divided = base ** (DIGITS - 1 - digit), []
+        for start, stop in parts:
+            for left in range(base - 1, -1, -1):
+                even = int(np.searchsorted(total, total[start] + (total[stop] - total[start]) / (left + 1)))
+                # All ids must find room: in this part, and in those that are left.
+                end = min(max(even, start + 1, stop - left * room), start + room, stop)
+                codes[start:end] = codes[start:end] * base + base - 1 - left
+                divided.append((start, end))
+                start = end
+        parts = divided
+    out = np.empty_like(codes)
+    out[order] = codes
+    return out, base
+
+
 def windows(ids: np.ndarray, rows: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Inputs, targets and rows of the windows that score every id of every row once.
 
@@ -52,40 +79,50 @@ def windows(ids: np.ndarray, rows: np.ndarray, end: int) -> tuple[np.ndarray, np
 class Attention:
     """One layer of masked self-attention with a hidden layer behind it."""
 
-    def __init__(self, classes: np.ndarray, groups: np.ndarray, counts: np.ndarray, seed: int = 1):
+    def __init__(self, classes: np.ndarray, codes: np.ndarray, base: int, seed: int = 1):
         random = np.random.default_rng(seed)
         shapes = {"kind": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "match": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
-                  "in": (WIDTH, HIDDEN), "out": (HIDDEN, GROUPS)}
+                  "in": (WIDTH, HIDDEN)}
         self.w = {n: (random.normal(size=s) * (0.3 if n in ("kind", "place") else s[0] ** -0.5)).astype(np.float32)
                   for n, s in shapes.items()}
-        total = np.bincount(groups, counts, GROUPS)
-        self.w["bias"] = np.log((total + 1) / (total.sum() + GROUPS)).astype(np.float32)
         self.w["lift"] = np.zeros(HIDDEN, np.float32)
-        self.classes, self.groups = classes, groups
+        self.w["out"] = np.zeros((HIDDEN, DIGITS * base), np.float32)  # the counts alone, before any training
+        self.classes, self.base = classes, base
+        #: For each id and digit: the number of the digits before it among all such beginnings, and the digit.
+        at = np.arange(DIGITS)
+        self.begins = (codes[:, None] // base ** (DIGITS - at) + (base ** at - 1) // (base - 1)).astype(np.int32)
+        self.digits = (codes[:, None] // base ** (DIGITS - 1 - at) % base).astype(np.int32)
+        self.n_begins = (base ** DIGITS - 1) // (base - 1)
         self.learn_ids(np.empty(0, np.int64), np.empty(0, np.int64))
 
     def learn_ids(self, pairs: np.ndarray, n: np.ndarray) -> None:
         """Takes over how often (``n``) each id follows each class; a pair is ``class * number of ids + id``."""
-        size = len(self.classes)
+        size, base = len(self.classes), self.base
         before, ids = pairs // size, pairs % size
-        used = np.unique(ids)
-        #: Counts by class before (rows) and id; ids that never occur share the first, empty column.
-        self.column = np.zeros(size, np.int32)
-        self.column[used] = np.arange(1, len(used) + 1)
-        self.pairs = np.zeros((CLASSES, len(used) + 1), np.float32)
-        self.pairs[before, self.column[ids]] = n
-        self.given = np.bincount(before * GROUPS + self.groups[ids], n, CLASSES * GROUPS)
-        counts = np.bincount(ids, n, size) + 0.1  # every id of a group keeps a small chance
-        self.share = counts / np.bincount(self.groups, counts, GROUPS)[self.groups]
-
-    def within(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each id's probability within its group, behind the id ``before`` it."""
-        before = self.classes[before]
-        n = self.pairs[before, self.column[ids]] + PRIOR * self.share[ids]
-        return np.log(n / (self.given[before * GROUPS + self.groups[ids]] + PRIOR))
-
-    def _forward(self, kinds: np.ndarray) -> dict[str, np.ndarray]:
-        """All steps up to the groups' unnormed probabilities, for the scored places of windows of classes."""
+        counts = np.bincount(ids, n, size) + 0.1  # every id keeps a small chance
+        share = sum(np.bincount(self.begins[:, k] * base + self.digits[:, k], counts, self.n_begins * base) for k in range(DIGITS))
+        share = share.reshape(-1, base)
+        share /= np.maximum(share.sum(axis=1, keepdims=True), 1e-30)
+        #: The row of ``odds`` for each class before and beginning. Those that never meet share a row without context.
+        self.row = np.tile(np.arange(self.n_begins, dtype=np.int32), CLASSES)
+        odds, first = [share], self.n_begins
+        for k in range(DIGITS):
+            met = before * self.n_begins + self.begins[ids, k]
+            seen = np.zeros(len(self.row), bool)
+            seen[met] = True
+            used = np.flatnonzero(seen)
+            self.row[used] = first + np.arange(len(used))
+            found = np.bincount((self.row[met] - first) * base + self.digits[ids, k], n, len(used) * base).reshape(-1, base)
+            found = found + PRIOR * share[used % self.n_begins]
+            odds.append(found / found.sum(axis=1, keepdims=True))
+            first += len(used)
+        self.odds = np.log(np.maximum(np.concatenate(odds), 1e-30)).astype(np.float32)
+
+    def _forward(self, kinds: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
+        """All steps up to the unnormed probabilities of every value of the digits of ``ids``.
+
+        ``kinds`` are windows of classes, ``ids`` stand at their scored places.
+        """
         w = self.w
         x = w["kind"].take(kinds, axis=0)
         x += w["place"]
@@ -102,36 +139,45 @@ class Attention:
         g += w["lift"]
         np.maximum(g, 0, out=g)
         p = g @ w["out"]
-        p += w["bias"]
+        rows = self.row.take(kinds[:, CONTEXT:].reshape(-1, 1) * self.n_begins + self.begins.take(ids, axis=0))
+        p += self.odds.take(rows, axis=0).reshape(p.shape)
         np.clip(p, -80, 80, out=p)  # exponentials then stay within single precision
         np.exp(p, out=p)
-        return {"x": x, "own": own, "y": y, "a": a, "total": total, "mix": mix, "h": h, "g": g, "p": p}
+        p = p.reshape(-1, self.base)
+        return {"x": x, "own": own, "y": y, "a": a, "total": total, "mix": mix, "h": h, "g": g, "p": p,
+                "sum": p @ np.ones(self.base, p.dtype)}
+
+    def _chosen(self, ids: np.ndarray) -> np.ndarray:
+        """Where the digits of ``ids`` stand among the probabilities."""
+        return self.digits.take(ids, axis=0).ravel() + np.arange(0, len(ids) * DIGITS * self.base, self.base)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural logarithm of each target's probability; 0 where there is no target."""
-        out, ones = np.zeros(targets.shape), np.ones(GROUPS, np.float32)
+        out = np.zeros(targets.shape)
         for at in range(0, len(inputs), BATCH):
-            before, ids = inputs[at:at + BATCH], targets[at:at + BATCH, CONTEXT:].ravel()
-            p = self._forward(self.classes[before])["p"]
-            score = np.log(p[np.arange(len(ids)), self.groups[ids]] / (p @ ones)) + self.within(before[:, CONTEXT:].ravel(), ids)
-            out[at:at + BATCH, CONTEXT:] = np.where(ids >= 0, np.minimum(score, 0), 0).reshape(len(before), -1)
+            wanted = targets[at:at + BATCH, CONTEXT:].ravel()
+            ids = np.maximum(wanted, 0)
+            s = self._forward(self.classes.take(inputs[at:at + BATCH]), ids)
+            score = np.log(s["p"].take(self._chosen(ids)) / s["sum"]).reshape(-1, DIGITS).sum(axis=1)
+            out[at:at + BATCH, CONTEXT:] = np.where(wanted >= 0, np.minimum(score, 0), 0).reshape(-1, WINDOW - CONTEXT)
         return out
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean loss over the targets, none of which stands in the context."""
-        kinds, wanted = self.classes[inputs], targets[:, CONTEXT:].ravel()
-        w, s = self.w, self._forward(kinds)
+        kinds, wanted = self.classes.take(inputs), targets[:, CONTEXT:].ravel()
+        ids = np.maximum(wanted, 0)
+        w, s = self.w, self._forward(kinds, ids)
         x, p, shape = s["x"], s["p"], s["y"].shape
-        at = np.flatnonzero(wanted >= 0)
-        n = max(len(at), 1)
-        p *= ((wanted >= 0) / n / (p @ np.ones(GROUPS, p.dtype))).astype(p.dtype)[:, None]
-        p[at, self.groups[wanted[at]]] -= 1 / n
+        weight = np.repeat((wanted >= 0) / max(np.count_nonzero(wanted >= 0), 1), DIGITS).astype(p.dtype)
+        p *= (weight / s["sum"])[:, None]
+        p.reshape(-1)[self._chosen(ids)] -= weight
+        p = p.reshape(len(ids), -1)
         ones = np.ones(len(p), p.dtype)
         g = p @ w["out"].T
         g *= s["g"] > 0
         h = g @ w["in"].T
         mix = h @ w["value"].T
-        out = {"out": s["g"].T @ p, "bias": ones @ p, "in": s["h"].T @ g, "lift": ones @ g, "value": s["mix"].T @ h}
+        out = {"out": s["g"].T @ p, "in": s["h"].T @ g, "lift": ones @ g, "value": s["mix"].T @ h}
         # Back through the attention: to what is mixed, and to how well places match.
         mix /= s["total"]
         match = mix.reshape(shape) @ x.transpose(0, 2, 1)
@@ -143,20 +189,26 @@ class Attention:
         x += match.transpose(0, 2, 1) @ s["y"]
         x[:, CONTEXT:] += (h + y @ w["match"].T).reshape(shape)
         out["place"] = x.sum(axis=0)
-        cells = kinds.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-        out["kind"] = np.bincount(cells.ravel(), x.ravel(), w["kind"].size).reshape(w["kind"].shape)
+        out["kind"] = np.bincount(CELLS.take(kinds, axis=0).ravel(), x.ravel(), CELLS.size).reshape(CELLS.shape)
         return out
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """Takes an Adam step for each batch of inputs and targets; returns the number of their windows."""
-        mean = {n: np.zeros_like(x) for n, x in self.w.items()}
-        square = {n: np.zeros_like(x) for n, x in self.w.items()}
-        seen = 0
+        # All weights are parts of one array, which a step changes at once.
+        weights = np.concatenate([x.ravel() for x in self.w.values()])
+        self.w = self.split(weights)
+        mean, square, seen = np.zeros_like(weights), np.zeros_like(weights), 0
         for step, (inputs, targets) in enumerate(batches, 1):
             seen += len(inputs)
             fix = np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step)
-            for n, g in self.gradients(inputs, targets).items():
-                mean[n] += 0.1 * (g - mean[n])
-                square[n] += 0.01 * (g * g - square[n])
-                self.w[n] -= (rate * fix * mean[n] / (np.sqrt(square[n]) + 1e-8)).astype(np.float32)
+            found = self.gradients(inputs, targets)
+            g = np.concatenate([found[n].ravel() for n in self.w]).astype(weights.dtype)
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            weights -= float(rate * fix) * mean / (np.sqrt(square) + 1e-8)
         return seen
+
+    def split(self, weights: np.ndarray) -> dict[str, np.ndarray]:
+        """The named weights as parts of one array that holds all of them."""
+        ends = np.cumsum([x.size for x in self.w.values()])[:-1]
+        return {n: part.reshape(x.shape) for (n, x), part in zip(self.w.items(), np.split(weights, ends))}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from casetrends.llm.attention import BATCH, CONTEXT, GROUPS, WINDOW, Attention, id_classes, windows
+from casetrends.llm.attention import BATCH, CONTEXT, WINDOW, Attention, id_classes, id_codes, windows
 from casetrends.llm.tables import fold, stored, table, with_arrays
 from casetrends.llm.text import IS_SPACE, LOWER, encode, id_column, id_type, ids_of, parts, span_hashes, tokenizer, utf8, words
 from casetrends.llm.tokens import id_counts
@@ -25,7 +25,7 @@ from casetrends.llm.tokens import id_counts
 #: Share of all tokens from which on a word's count goes to every task: at most two million words.
 FREQUENT = 5e-7
 #: The attention weights are learned in rounds, each from twice as many texts as the one before.
-ROUNDS, RATE = 7, 0.02
+ROUNDS, RATE = 7, 0.01
 #: Small corpora are gone through several times, for about this many steps.
 STEPS = 1000
 WORD, PAIR, TEXT = 0, 1, 2
@@ -45,11 +45,11 @@ def token_ids(column: pa.Array, vocabulary: str, end: int) -> tuple[np.ndarray,
 
 
 def untrained(counts: np.ndarray, vocabulary: str) -> Attention:
-    """A model with the classes and groups that suit how often each id occurs."""
+    """A model with the classes and codes that suit how often each id occurs."""
     tokens = tokenizer(vocabulary)
     names = [tokens.id_to_token(i) or "" for i in range(tokens.get_vocab_size())] + ["end"]
     counts = np.pad(counts, (0, len(names) - len(counts))).astype(float)
-    return Attention(id_classes(counts, names), id_classes(counts, names, GROUPS), counts)
+    return Attention(id_classes(counts, names), *id_codes(counts, names))
 
 
 def train(model: Attention, docs: DataFrame, width: np.dtype, n_ids: int) -> None:
@@ -61,12 +61,13 @@ def train(model: Attention, docs: DataFrame, width: np.dtype, n_ids: int) -> Non
     end = len(model.classes) - 1
     passes = -(-STEPS * BATCH // max(n_ids // (WINDOW - CONTEXT), BATCH))
     share = F.pmod(F.xxhash64("ids"), F.lit(1 << ROUNDS - 1))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
     for number in range(ROUNDS):
-        sent = docs.sparkSession.sparkContext.broadcast(model)
-        rate = RATE * (1 - number / ROUNDS)
+        rate, weights = RATE * (1 - number / ROUNDS), model.w
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, random = copy.deepcopy(sent.value), np.random.default_rng(1)
+            own, random = copy.copy(sent.value), np.random.default_rng(1)
+            own.w = weights
 
             def drawn() -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 for batch in parts(batches, "ids"):
@@ -78,15 +79,14 @@ def train(model: Attention, docs: DataFrame, width: np.dtype, n_ids: int) -> Non
 
             n = own.train(drawn(), rate)
             if n:
-                weights = np.concatenate([x.ravel() for x in own.w.values()])
-                yield pa.RecordBatch.from_pydict({"n": [n], "weights": [weights.tobytes()]})
+                learned = np.concatenate([x.ravel() for x in own.w.values()])
+                yield pa.RecordBatch.from_pydict({"n": [n], "weights": [learned.tobytes()]})
 
         chosen = docs.where((share >= (1 << number >> 1)) & (share < 1 << number)).select("ids")
         found = chosen.mapInArrow(run, "n long, weights binary").collect()
         if found:
             mean = np.average([np.frombuffer(x.weights, np.float32) for x in found], axis=0, weights=[x.n for x in found])
-            for name, part in zip(model.w, np.split(mean, np.cumsum([x.size for x in model.w.values()])[:-1])):
-                model.w[name] = part.reshape(model.w[name].shape).astype(np.float32)
+            model.w = model.split(mean.astype(np.float32))
 
 
 def tokenized(docs: DataFrame, vocabulary: str, end: int) -> DataFrame:
@@ -143,11 +143,10 @@ def scored(docs: DataFrame, training: Column, vocabulary: str, keep: list[Column
     learned = docs.where("learned")
     id_totals = id_counts(learned, width)
     model = untrained(id_totals, vocabulary)
-    train(model, learned, width, int(id_totals.sum()))
-
     counts = stored(corpus_counts(learned, model.classes, width), "counts")
     pairs = counts.where(f"kind = {PAIR}").select("key", "n").toArrow()  # at most one row for each class and id
     model.learn_ids(pairs["key"].to_numpy(), pairs["n"].to_numpy())
+    train(model, learned, width, int(id_totals.sum()))
     found = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("keys")).collect()
     n = {row.kind: row.n for row in found}
     n_texts, total = n.get(TEXT, 0), n.get(TEXT, 0) + n.get(WORD, 0)

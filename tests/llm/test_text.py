@@ -135,6 +135,26 @@ def test_overlaps_are_exact():
     assert near.overlaps(sets)[0, 1] == 2 and near.overlaps(sets)[0, 2] == 0
 
 
+def test_attention_predicts_single_ids_and_their_chances_add_up():
+    # Made up: the third id of each triple follows from the first; between them always stands the same one.
+    first = np.random.default_rng(1).integers(0, 20, 4000)
+    ids = np.column_stack([first, np.full(4000, 40), first + 20]).ravel()
+    names, counts = ["x"] * 42, np.bincount(ids, minlength=42)
+    model = attention.Attention(attention.id_classes(counts, names), *attention.id_codes(counts, names))
+    before = model.classes[np.append(41, ids[:-1])]
+    model.learn_ids(*np.unique(before * 42 + ids, return_counts=True))
+    inputs, targets, _ = attention.windows(ids, np.array([0, len(ids)]), 41)
+    batches = [(inputs[at::10], targets[at::10]) for at in range(10)]
+    model.train(batches * 40, 0.02)
+    score = model.log_probabilities(inputs, targets)
+    assert score[(targets >= 20) & (targets < 40)].mean() > np.log(0.5)  # by the id before alone: 0.05
+
+    place = np.repeat(inputs[5:6], 42, axis=0)
+    every = np.full(place.shape, -1)
+    every[:, 9] = np.arange(42)
+    assert abs(np.exp(model.log_probabilities(place, every)[:, 9]).sum() - 1) < 1e-4
+
+
 def test_windows_score_every_id_once_and_gradients_are_right():
     rows = np.array([0, 1, 60, 160])
     ids = np.random.default_rng(1).integers(0, 50, 160)
@@ -142,14 +162,16 @@ def test_windows_score_every_id_once_and_gradients_are_right():
     assert np.sort(targets[targets >= 0]).tolist() == np.sort(ids).tolist()
     names = [chr(97 + k % 26) for k in range(51)]
     counts = np.ones(51)
-    model = attention.Attention(attention.id_classes(counts, names), attention.id_classes(counts, names, attention.GROUPS), counts)
-    model.w = {name: x.astype(float) for name, x in model.w.items()}
+    model = attention.Attention(attention.id_classes(counts, names), *attention.id_codes(counts, names))
+    random = np.random.default_rng(2)
+    model.w = {name: x + random.normal(size=x.shape) * 0.1 for name, x in model.w.items()}
 
     def loss():
-        p = model._forward(model.classes[inputs])["p"]
         wanted = targets[:, attention.CONTEXT:].ravel()
         at = np.flatnonzero(wanted >= 0)
-        return -np.log(p[at, model.groups[wanted[at]]] / p[at].sum(axis=1)).mean()
+        p = model._forward(model.classes[inputs], np.maximum(wanted, 0))["p"].reshape(len(wanted), attention.DIGITS, -1)
+        chosen = np.take_along_axis(p[at], model.digits[wanted[at]][:, :, None], axis=2)[:, :, 0]
+        return -np.log(chosen / p[at].sum(axis=2)).sum(axis=1).mean()
 
     for name, gradient in model.gradients(inputs, targets).items():
         at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
