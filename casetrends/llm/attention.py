@@ -23,6 +23,31 @@ PRIOR = 5.0
 SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))[CONTEXT:]
 #: Places of each class's weights.
 CELLS = np.arange(CLASSES * WIDTH).reshape(CLASSES, WIDTH)
+#: A product with these puts the sum of a row into each of its columns.
+SUMS = np.ones((WIDTH, WINDOW), np.float32), np.ones((WINDOW, WIDTH), np.float32)
+LOG2_E = np.float32(np.log2(np.e))
+#: Rows of a matrix that are multiplied at once. Several small products take about half the time of a long one.
+ROWS = 16 * (WINDOW - CONTEXT)
+
+
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` for a long ``a`` and a small ``b``."""
+    if len(a) % ROWS:
+        return a @ b
+    return (a.reshape(-1, ROWS, a.shape[1]) @ b).reshape(len(a), b.shape[1])
+
+
+def product_of_columns(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` for two long matrices."""
+    if len(a) % ROWS:
+        return a.T @ b
+    return (a.reshape(-1, ROWS, a.shape[1]).transpose(0, 2, 1) @ b.reshape(-1, ROWS, b.shape[1])).sum(axis=0)
+
+
+def bound(x: np.ndarray, limit: float) -> None:
+    """Clips ``x`` in place. Values beyond the limit are rare, and looking for them is faster than clipping."""
+    if x.size and not (x.max() <= limit and x.min() >= -limit):
+        np.clip(x, -limit, limit, out=x)
 
 
 def id_classes(counts: np.ndarray, tokens: list[str]) -> np.ndarray:
@@ -93,6 +118,8 @@ class Attention:
         self.begins = (codes[:, None] // base ** (DIGITS - at) + (base ** at - 1) // (base - 1)).astype(np.int32)
         self.digits = (codes[:, None] // base ** (DIGITS - 1 - at) % base).astype(np.int32)
         self.n_begins = (base ** DIGITS - 1) // (base - 1)
+        #: Which of a place's probabilities belong to each digit.
+        self.parts = np.repeat(np.eye(DIGITS, dtype=np.float32), base, axis=1)
         self.learn_ids(np.empty(0, np.int64), np.empty(0, np.int64))
 
     def learn_ids(self, pairs: np.ndarray, n: np.ndarray) -> None:
@@ -116,7 +143,7 @@ class Attention:
             found = found + PRIOR * share[used % self.n_begins]
             odds.append(found / found.sum(axis=1, keepdims=True))
             first += len(used)
-        self.odds = np.log(np.maximum(np.concatenate(odds), 1e-30)).astype(np.float32)
+        self.odds = np.log2(np.maximum(np.concatenate(odds), 1e-30)).astype(np.float32)
 
     def _forward(self, kinds: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
         """All steps up to the unnormed probabilities of every value of the digits of ``ids``.
@@ -126,26 +153,29 @@ class Attention:
         w = self.w
         x = w["kind"].take(kinds, axis=0)
         x += w["place"]
+        across = np.ascontiguousarray(x.transpose(0, 2, 1))
         own = x[:, CONTEXT:].reshape(-1, WIDTH)
-        y = (own @ w["match"]).reshape(len(x), -1, WIDTH)
-        a = y @ x.transpose(0, 2, 1)
-        np.clip(a, -40, 40, out=a)
+        y = product(own, w["match"]).reshape(len(x), -1, WIDTH)
+        a = y @ across
+        bound(a, 40)
         np.exp(a, out=a)
         a *= SEEN
-        total = (a @ np.ones((WINDOW, 1), a.dtype)).reshape(-1, 1)
-        mix = (a @ x).reshape(-1, WIDTH) / total
-        h = own + mix @ w["value"]
-        g = h @ w["in"]
+        total = product(a.reshape(-1, WINDOW), SUMS[1])
+        mix = (a @ x).reshape(-1, WIDTH)
+        mix /= total
+        h = product(mix, w["value"])
+        h += own
+        g = product(h, w["in"])
         g += w["lift"]
-        np.maximum(g, 0, out=g)
-        p = g @ w["out"]
-        rows = self.row.take(kinds[:, CONTEXT:].reshape(-1, 1) * self.n_begins + self.begins.take(ids, axis=0))
-        p += self.odds.take(rows, axis=0).reshape(p.shape)
-        np.clip(p, -80, 80, out=p)  # exponentials then stay within single precision
-        np.exp(p, out=p)
-        p = p.reshape(-1, self.base)
-        return {"x": x, "own": own, "y": y, "a": a, "total": total, "mix": mix, "h": h, "g": g, "p": p,
-                "sum": p @ np.ones(self.base, p.dtype)}
+        np.maximum(g, np.zeros_like(g), out=g)
+        p = product(g, w["out"] * LOG2_E)  # powers of two are faster than those of e
+        rows = self.begins.take(ids, axis=0)
+        rows += np.repeat(kinds[:, CONTEXT:] * self.n_begins, DIGITS).reshape(rows.shape)
+        p += self.odds.take(self.row.take(rows), axis=0).reshape(p.shape)
+        bound(p, 115)  # powers then stay within single precision
+        np.exp2(p, out=p)
+        return {"x": x, "across": across, "own": own, "y": y, "a": a, "total": total, "mix": mix, "h": h, "g": g, "p": p,
+                "sum": product(p, self.parts.T)}
 
     def _chosen(self, ids: np.ndarray) -> np.ndarray:
         """Where the digits of ``ids`` stand among the probabilities."""
@@ -158,7 +188,7 @@ class Attention:
             wanted = targets[at:at + BATCH, CONTEXT:].ravel()
             ids = np.maximum(wanted, 0)
             s = self._forward(self.classes.take(inputs[at:at + BATCH]), ids)
-            score = np.log(s["p"].take(self._chosen(ids)) / s["sum"]).reshape(-1, DIGITS).sum(axis=1)
+            score = np.log(s["p"].take(self._chosen(ids)).reshape(-1, DIGITS) / s["sum"]).sum(axis=1)
             out[at:at + BATCH, CONTEXT:] = np.where(wanted >= 0, np.minimum(score, 0), 0).reshape(-1, WINDOW - CONTEXT)
         return out
 
@@ -169,25 +199,25 @@ class Attention:
         w, s = self.w, self._forward(kinds, ids)
         x, p, shape = s["x"], s["p"], s["y"].shape
         weight = np.repeat((wanted >= 0) / max(np.count_nonzero(wanted >= 0), 1), DIGITS).astype(p.dtype)
-        p *= (weight / s["sum"])[:, None]
+        p *= product(weight.reshape(-1, DIGITS) / s["sum"], self.parts)
         p.reshape(-1)[self._chosen(ids)] -= weight
-        p = p.reshape(len(ids), -1)
-        ones = np.ones(len(p), p.dtype)
-        g = p @ w["out"].T
+        g = product(p, np.ascontiguousarray(w["out"].T))
         g *= s["g"] > 0
-        h = g @ w["in"].T
-        mix = h @ w["value"].T
-        out = {"out": s["g"].T @ p, "in": s["h"].T @ g, "lift": ones @ g, "value": s["mix"].T @ h}
+        h = product(g, np.ascontiguousarray(w["in"].T))
+        mix = product(h, np.ascontiguousarray(w["value"].T))
+        out = {"out": product_of_columns(s["g"], p), "in": product_of_columns(s["h"], g),
+               "lift": np.ones(len(g), g.dtype) @ g, "value": product_of_columns(s["mix"], h)}
         # Back through the attention: to what is mixed, and to how well places match.
         mix /= s["total"]
-        match = mix.reshape(shape) @ x.transpose(0, 2, 1)
-        match -= (mix * s["mix"] @ np.ones(WIDTH, p.dtype)).reshape(*shape[:2], 1)
+        match = mix.reshape(shape) @ s["across"]
+        match -= product(mix * s["mix"], SUMS[0]).reshape(match.shape)
         match *= s["a"]
         y = (match @ x).reshape(-1, WIDTH)
-        out["match"] = s["own"].T @ y
+        out["match"] = product_of_columns(s["own"], y)
         x = s["a"].transpose(0, 2, 1) @ mix.reshape(shape)
         x += match.transpose(0, 2, 1) @ s["y"]
-        x[:, CONTEXT:] += (h + y @ w["match"].T).reshape(shape)
+        h += product(y, np.ascontiguousarray(w["match"].T))
+        x[:, CONTEXT:] += h.reshape(shape)
         out["place"] = x.sum(axis=0)
         out["kind"] = np.bincount(CELLS.take(kinds, axis=0).ravel(), x.ravel(), CELLS.size).reshape(CELLS.shape)
         return out

@@ -155,6 +155,28 @@ def test_attention_predicts_single_ids_and_their_chances_add_up():
     assert abs(np.exp(model.log_probabilities(place, every)[:, 9]).sum() - 1) < 1e-4
 
 
+def test_products_in_blocks_equal_whole_ones():
+    random = np.random.default_rng(1)
+    small = random.normal(size=(5, 3))
+    for n in (0, 7, attention.ROWS, 3 * attention.ROWS, 3 * attention.ROWS + 1):
+        a, b = random.normal(size=(n, 5)), random.normal(size=(n, 4))
+        assert np.allclose(attention.product(a, small), a @ small)
+        assert np.allclose(attention.product_of_columns(a, b), a.T @ b)
+
+
+def test_a_batch_in_blocks_has_the_mean_gradients_of_its_parts():
+    ids = np.random.default_rng(1).integers(0, 50, 32 * (attention.WINDOW - attention.CONTEXT))
+    inputs, targets, _ = attention.windows(ids, np.array([0, len(ids)]), 50)
+    names, counts = [chr(97 + k % 26) for k in range(51)], np.ones(51)
+    model = attention.Attention(attention.id_classes(counts, names), *attention.id_codes(counts, names))
+    model.w["out"] += np.random.default_rng(2).normal(size=model.w["out"].shape).astype(np.float32)
+    single = [model.gradients(inputs[k:k + 1], targets[k:k + 1]) for k in range(32)]
+    for name, gradient in model.gradients(inputs, targets).items():
+        assert np.allclose(gradient, np.mean([x[name] for x in single], axis=0), atol=1e-5)
+    alone = np.concatenate([model.log_probabilities(inputs[k:k + 1], targets[k:k + 1]) for k in range(32)])
+    assert np.allclose(model.log_probabilities(inputs, targets), alone, atol=1e-4)
+
+
 def test_windows_score_every_id_once_and_gradients_are_right():
     rows = np.array([0, 1, 60, 160])
     ids = np.random.default_rng(1).integers(0, 50, 160)
